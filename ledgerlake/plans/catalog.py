@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans import sales
+from ledgerlake.plans import reports, sales
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
@@ -37,4 +37,29 @@ PLANS: dict[str, Plan] = {
     "sales_daily_by_region": sales.sales_daily_by_region,
     "sales_daily_by_category": sales.sales_daily_by_category,
     "sales_daily_top_products": sales.sales_daily_top_products,
+    "report_overall": reports.report_overall,
+    "report_top_regions": reports.report_top_regions,
+    "report_top_categories": reports.report_top_categories,
+    "report_best_day": reports.report_best_day,
+    "report_worst_day": reports.report_worst_day,
+    "report_avg_daily": reports.report_avg_daily,
+    "report_peak_hours": reports.report_peak_hours,
+    "report_discounts": reports.report_discounts,
+    "kpi_summary": reports.kpi_summary,
+    "kpi_summary_true_period": reports.kpi_summary_true_period,
+    "available_years": reports.available_years,
+    "available_months": reports.available_months,
+    "available_weeks": reports.available_weeks,
+    "overview_years": reports.overview_years,
+    "overview_regions": reports.overview_regions,
+    "overview_categories": reports.overview_categories,
+    "year_series": reports.year_series,
+    "year_regions": reports.year_regions,
+    "year_categories": reports.year_categories,
+    "month_series": reports.month_series,
+    "month_regions": reports.month_regions,
+    "month_categories": reports.month_categories,
+    "week_series": reports.week_series,
+    "week_regions": reports.week_regions,
+    "week_categories": reports.week_categories,
 }
