@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans import reports, sales
+from ledgerlake.plans import analyses, reports, sales
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
@@ -62,4 +62,18 @@ PLANS: dict[str, Plan] = {
     "week_series": reports.week_series,
     "week_regions": reports.week_regions,
     "week_categories": reports.week_categories,
+    "sales_weekly_true_iso": analyses.sales_weekly_true_iso,
+    "top_products_per_month": analyses.top_products_per_month,
+    "region_share_yearly": analyses.region_share_yearly,
+    "yoy_growth_by_category": analyses.yoy_growth_by_category,
+    "holiday_vs_normal_days": analyses.holiday_vs_normal_days,
+    "sales_rollup_year_region_category": analyses.sales_rollup_year_region_category,
+    "approx_daily_distinct_products": analyses.approx_daily_distinct_products,
+    "approx_basket_value_quantiles": analyses.approx_basket_value_quantiles,
+    "landing_schema_check": analyses.landing_schema_check,
+    "ean_check_digit_audit": analyses.ean_check_digit_audit,
+    "cleaning_loss_report": analyses.cleaning_loss_report,
+    "duplicate_lines_report": analyses.duplicate_lines_report,
+    "late_arrivals_by_store": analyses.late_arrivals_by_store,
+    "upsert_transactions": analyses.upsert_transactions,
 }

@@ -44,4 +44,7 @@ def load(name: str) -> str:
     if not deps:
         return body
     ctes = ",\n".join(f"{d} AS (\n{_body(d)}\n)" for d in deps)
-    return f"WITH {ctes}\n{body}"
+    statement = "\n".join(line for line in body.splitlines() if not line.startswith("--"))
+    if statement.upper().startswith("WITH "):
+        return f"WITH {ctes},\n{statement[5:]}"
+    return f"WITH {ctes}\n{statement}"
