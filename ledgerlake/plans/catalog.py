@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans import analyses, reports, sales
+from ledgerlake.plans import analyses, jobs, reports, sales
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
@@ -76,4 +76,11 @@ PLANS: dict[str, Plan] = {
     "duplicate_lines_report": analyses.duplicate_lines_report,
     "late_arrivals_by_store": analyses.late_arrivals_by_store,
     "upsert_transactions": analyses.upsert_transactions,
+    "bronze_stores": jobs.bronze_stores,
+    "bronze_products": jobs.bronze_products,
+    "bronze_transactions": jobs.bronze_transactions,
+    "parquet_sink": jobs.parquet_sink,
+    "full_refresh": jobs.full_refresh,
+    "csv_export": jobs.csv_export,
+    "gold_load_or_empty": jobs.gold_load_or_empty,
 }
