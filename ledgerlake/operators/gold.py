@@ -58,6 +58,12 @@ class GoldSpec:
     def columns(self) -> list[str]:
         return [*self.keys, *self.measures]
 
+    @property
+    def bounded(self) -> bool:
+        """True when the table's size is bounded by the calendar and the store and
+        product-category masters, not by the number of till lines or products."""
+        return "product_id" not in self.keys
+
 
 def _spec(name, keys, measures, order, grain, limit=None):
     parsed = tuple((c[1:], True) if c.startswith("-") else (c, False) for c in order)
@@ -260,10 +266,28 @@ def aggregate_base(base: DataFrame, spec: GoldSpec | str) -> DataFrame:
     return _finish(out, spec)
 
 
-def sort_for_write(df: DataFrame, spec: GoldSpec | str) -> DataFrame:
+def write_order(spec: GoldSpec | str) -> list[Column]:
     """The table's write order, with its keys as final tie-breakers."""
     spec = GOLD_SPECS[spec] if isinstance(spec, str) else spec
     order = [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_first() for c, desc in spec.order]
     used = {c for c, _ in spec.order}
     order += [F.col(k).asc_nulls_first() for k in spec.keys if k not in used]
-    return df.orderBy(*order)
+    return order
+
+
+def sort_for_write(df: DataFrame, spec: GoldSpec | str) -> DataFrame:
+    """The table in its write order (a global, range-partitioned sort)."""
+    return df.orderBy(*write_order(spec))
+
+
+def arrange_for_write(df: DataFrame, spec: GoldSpec | str) -> DataFrame:
+    """The table ready for writing in order.
+
+    A bounded table (a few rows per day, region or category) becomes one sorted
+    file without the sampling pass of a global sort; a product-grain table, whose
+    size grows with the assortment, keeps the distributed range sort.
+    """
+    spec = GOLD_SPECS[spec] if isinstance(spec, str) else spec
+    if spec.bounded:
+        return df.coalesce(1).sortWithinPartitions(*write_order(spec))
+    return sort_for_write(df, spec)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,11 @@ from ledgerlake.sources.landing import read_landing, table_path
 JOB_VERSION = "1"
 METRICS_DDL = "layer string, table_name string, num_rows bigint, total_sales double, avg_daily_sales double"
 LANDING_NAMES = ("stores", "products", "pos_transactions")
+# Independent tables of one stage are written by concurrent Spark jobs, so small
+# tables do not leave the cluster idle while each waits for its own job.
+MAX_CONCURRENT_WRITES = 8
+# The refresh leaves the codec's own default level unless a level is given.
+REFRESH_LEVEL = None
 
 
 @dataclass(frozen=True)
@@ -118,7 +124,7 @@ class Refresh:
         landing_dir: str,
         zones: Zones,
         codec: str = sinks.DEFAULT_CODEC,
-        level: int | None = sinks.DEFAULT_LEVEL,
+        level: int | None = REFRESH_LEVEL,
         resume: bool = False,
     ):
         self.spark = spark
@@ -162,24 +168,56 @@ class Refresh:
     def _read(self, job: str) -> DataFrame:
         return self.spark.read.parquet(location(self.zones, job))
 
+    def _concurrently(self, steps: list[Callable[[], StepResult]]) -> None:
+        if len(steps) <= 1:
+            for step in steps:
+                step()
+            return
+        with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_WRITES, len(steps))) as pool:
+            for future in [pool.submit(step) for step in steps]:
+                future.result()
+
+    def _spread(self, df: DataFrame) -> DataFrame:
+        """Spread a landing table that arrives in fewer splits than the cluster has
+        cores (a single large file, say), so later stages run in parallel. Large
+        landing tables already come in many splits and are left as they are."""
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores)
+        return df
+
     # ------------------------------------------------------------ stages
 
     def bronze(self) -> None:
         landing = {n: read_landing(self.spark, self.landing_dir, n) for n in LANDING_NAMES}
         quality.require_landing_schema(landing)
+        landing["pos_transactions"] = self._spread(landing["pos_transactions"])
+        steps = []
         for name, job in zip(LANDING_NAMES, ("bronze_stores", "bronze_products", "bronze_transactions")):
-            fp = landing_fingerprint(self.spark, table_path(self.landing_dir, name))
-            self._step(job, "bronze", [], lambda df=landing[name]: df, extra_fingerprint=fp)
+
+            def step(name=name, job=job) -> StepResult:
+                fp = landing_fingerprint(self.spark, table_path(self.landing_dir, name))
+                return self._step(job, "bronze", [], lambda: landing[name], extra_fingerprint=fp)
+
+            steps.append(step)
+        self._concurrently(steps)
 
     def silver(self) -> None:
-        self._step(
-            "silver_stores", "silver", ["bronze_stores"], lambda: silver.clean_stores(self._read("bronze_stores"))
-        )
-        self._step(
-            "silver_products",
-            "silver",
-            ["bronze_products"],
-            lambda: silver.clean_products(self._read("bronze_products")),
+        self._concurrently(
+            [
+                lambda: self._step(
+                    "silver_stores",
+                    "silver",
+                    ["bronze_stores"],
+                    lambda: silver.clean_stores(self._read("bronze_stores")),
+                ),
+                lambda: self._step(
+                    "silver_products",
+                    "silver",
+                    ["bronze_products"],
+                    lambda: silver.clean_products(self._read("bronze_products")),
+                ),
+            ]
         )
 
         def enriched() -> DataFrame:
@@ -208,11 +246,12 @@ class Refresh:
             lambda: gold.base_state(self._read("silver_transactions")),
             partition_by=["grain"],
         )
+        steps = []
         for name in tables:
             spec = gold.GOLD_SPECS[name]
 
             def build(spec=spec) -> DataFrame:
-                return gold.sort_for_write(gold.aggregate_base(self._read("sales_base_state"), spec), spec)
+                return gold.arrange_for_write(gold.aggregate_base(self._read("sales_base_state"), spec), spec)
 
             def measures(spec=spec) -> dict:
                 if spec.name not in gold.SUMMARISED_TABLES:
@@ -223,7 +262,12 @@ class Refresh:
                     out["avg_daily_sales"] = F.avg(value)
                 return out
 
-            self._step(name, "gold", ["sales_base_state"], build, measures)
+            steps.append(
+                lambda name=name, build=build, measures=measures: self._step(
+                    name, "gold", ["sales_base_state"], build, measures
+                )
+            )
+        self._concurrently(steps)
 
     # ------------------------------------------------------------ run
 
@@ -238,6 +282,7 @@ class Refresh:
         return self.metrics()
 
     def metrics(self) -> DataFrame:
+        order = [j for j in TABLE_LOCATIONS if j in self.results]
         rows = [
             (
                 r.layer,
@@ -246,7 +291,7 @@ class Refresh:
                 r.metrics.get("total_sales"),
                 r.metrics.get("avg_daily_sales"),
             )
-            for r in self.results.values()
+            for r in (self.results[j] for j in order)
             if r.layer != "work"
         ]
         return self.spark.createDataFrame(rows, METRICS_DDL)
@@ -258,7 +303,7 @@ def full_refresh(
     zone_root: str,
     gold_tables: list[str] | None = None,
     codec: str = sinks.DEFAULT_CODEC,
-    level: int | None = sinks.DEFAULT_LEVEL,
+    level: int | None = REFRESH_LEVEL,
 ) -> DataFrame:
     """Rebuild every zone table from the landing folder; one metrics row per table."""
     return Refresh(spark, landing_dir, Zones(zone_root), codec, level, resume=False).run(gold_tables)
@@ -270,7 +315,7 @@ def resume_refresh(
     zone_root: str,
     gold_tables: list[str] | None = None,
     codec: str = sinks.DEFAULT_CODEC,
-    level: int | None = sinks.DEFAULT_LEVEL,
+    level: int | None = REFRESH_LEVEL,
 ) -> DataFrame:
     """Finish a refresh that stopped part way: keep complete, current tables and
     rebuild the rest and everything downstream of them."""

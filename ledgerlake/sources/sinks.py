@@ -4,23 +4,25 @@ Every table is written with Spark's overwrite mode, so an earlier version is ful
 replaced and never appended to. Metrics are gathered with an ``Observation`` on the
 write itself (placed after any sort, right before the sink), so counting a table
 never costs a second scan. After the write commits, a one-row completion marker
-(``_ledger``, hidden from Parquet readers by its underscore) records the metrics
+(``_ledger.json``, hidden from Parquet readers by its underscore) records the metrics
 and the fingerprint of the inputs; a table without a matching marker is treated as
 incomplete by the resumable refresh.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.sources import storage
+
 DEFAULT_CODEC = "zstd"
 DEFAULT_LEVEL = 9
-MARKER = "_ledger"
+MARKER = "_ledger.json"
 
 
 @dataclass
@@ -66,19 +68,13 @@ def write_marker(spark: SparkSession, path: str, fingerprint: str, num_rows: int
     row = {"fingerprint": fingerprint, "num_rows": int(num_rows)}
     for k, v in metrics.items():
         row[k] = None if v is None else float(v)
-    schema = "fingerprint string, num_rows bigint" + "".join(f", {k} double" for k in metrics)
-    spark.createDataFrame([row], schema).coalesce(1).write.mode("overwrite").json(f"{path}/{MARKER}")
+    storage.write_text(spark, f"{path}/{MARKER}", json.dumps(row))
 
 
 def read_marker(spark: SparkSession, path: str) -> dict | None:
     """The completion marker of the table at ``path``, or None when it has none."""
-    try:
-        rows = spark.read.json(f"{path}/{MARKER}").collect()
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-    return rows[0].asDict() if rows else None
+    text = storage.read_text(spark, f"{path}/{MARKER}")
+    return None if text is None else json.loads(text)
 
 
 def sink_and_read_back(

@@ -78,7 +78,7 @@ def test_resume_repairs_half_written_and_missing_tables(spark, sf001):
     # Simulate a stop: the cleaned products lost their completion marker after a
     # partial write, and one aggregate table was never written.
     products = refresh.location(zones, "silver_products")
-    shutil.rmtree(os.path.join(products, sinks.MARKER))
+    os.remove(os.path.join(products, sinks.MARKER))
     spark.read.parquet(products).limit(3).write.mode("overwrite").parquet(products)
     shutil.rmtree(refresh.location(zones, "sales_by_region"))
     runner = refresh.Refresh(spark, sf001, zones, resume=True)
