@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans import analyses, jobs, reports, sales
+from ledgerlake.plans import analyses, generation, jobs, reports, sales
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
@@ -83,4 +83,14 @@ PLANS: dict[str, Plan] = {
     "full_refresh": jobs.full_refresh,
     "csv_export": jobs.csv_export,
     "gold_load_or_empty": jobs.gold_load_or_empty,
+    "hourly_calendar": generation.hourly_calendar,
+    "holiday_flag": generation.holiday_flag,
+    "traffic_weights": generation.traffic_weights,
+    "growth_allocation": generation.growth_allocation,
+    "weighted_sample": generation.weighted_sample,
+    "ean13_codes": generation.ean13_codes,
+    "build_stores": generation.build_stores,
+    "build_products": generation.build_products,
+    "build_transactions": generation.build_transactions,
+    "generate_landing": generation.generate_landing,
 }
