@@ -291,3 +291,23 @@ def arrange_for_write(df: DataFrame, spec: GoldSpec | str) -> DataFrame:
     if spec.bounded:
         return df.coalesce(1).sortWithinPartitions(*write_order(spec))
     return sort_for_write(df, spec)
+
+
+def reconcile_totals(enriched: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Per aggregate table: its cent-exact total sales against the enriched table's,
+    and whether they agree to the cent. Each table contributes one aggregate row;
+    the enriched total is one scalar subquery."""
+    silver_cents = enriched.select(sum_cents("total_amount")).scalar()
+    parts = []
+    for name, table in tables.items():
+        value = "sales" if "sales" in GOLD_SPECS[name].measures else "total_sales"
+        parts.append(table.agg(sum_cents(value).alias("_cents")).select(F.lit(name).alias("table_name"), "_cents"))
+    unioned = parts[0]
+    for part in parts[1:]:
+        unioned = unioned.unionByName(part)
+    return unioned.select(
+        "table_name",
+        cents_to_amount("_cents").alias("table_total"),
+        cents_to_amount(silver_cents).alias("silver_total"),
+        (F.col("_cents") == silver_cents).alias("matches"),
+    )

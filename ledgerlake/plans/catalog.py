@@ -83,6 +83,8 @@ PLANS: dict[str, Plan] = {
     "full_refresh": jobs.full_refresh,
     "csv_export": jobs.csv_export,
     "gold_load_or_empty": jobs.gold_load_or_empty,
+    "csv_ingest_transactions": jobs.csv_ingest_transactions,
+    "reconcile_totals": jobs.reconcile_totals,
     "hourly_calendar": generation.hourly_calendar,
     "holiday_flag": generation.holiday_flag,
     "traffic_weights": generation.traffic_weights,
