@@ -121,6 +121,9 @@ def enrich_transactions(
 ) -> DataFrame:
     """The enriched fact table E.
 
+    ``store_rows`` and ``product_rows`` are upper bounds on the cleaned masters'
+    row counts when the caller knows them; otherwise they are counted.
+
     Lines whose store or product has no cleaned row (null keys included) drop;
     repeated lines are all kept. Both dimensions join as broadcast hash joins when
     their row counts are within the bound, so the fact table is never shuffled for
@@ -143,5 +146,15 @@ def enrich_transactions(
 
 
 def silver_from_landing(stores: DataFrame, products: DataFrame, transactions: DataFrame) -> DataFrame:
-    """E straight from the raw tables, for ad-hoc queries."""
-    return enrich_transactions(transactions, clean_stores(stores), clean_products(products))
+    """E straight from the raw tables, for ad-hoc queries.
+
+    The raw masters' row counts bound the cleaned ones from above, and counting a
+    Parquet table without filters reads only file footers, so the broadcast check
+    costs no scan of the data."""
+    return enrich_transactions(
+        transactions,
+        clean_stores(stores),
+        clean_products(products),
+        store_rows=stores.count(),
+        product_rows=products.count(),
+    )

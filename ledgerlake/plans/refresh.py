@@ -25,7 +25,7 @@ from ledgerlake import schemas
 from ledgerlake.functions.money import cents_to_amount, sum_cents
 from ledgerlake.operators import gold, quality, silver
 from ledgerlake.sources import sinks
-from ledgerlake.sources.landing import read_landing, table_path
+from ledgerlake.sources.landing import read_landing, spread_if_few_splits, table_path
 
 # Bump when a job's logic changes, so resumed runs rebuild its tables.
 JOB_VERSION = "1"
@@ -177,21 +177,12 @@ class Refresh:
             for future in [pool.submit(step) for step in steps]:
                 future.result()
 
-    def _spread(self, df: DataFrame) -> DataFrame:
-        """Spread a landing table that arrives in fewer splits than the cluster has
-        cores (a single large file, say), so later stages run in parallel. Large
-        landing tables already come in many splits and are left as they are."""
-        cores = self.spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            return df.repartition(cores)
-        return df
-
     # ------------------------------------------------------------ stages
 
     def bronze(self) -> None:
         landing = {n: read_landing(self.spark, self.landing_dir, n) for n in LANDING_NAMES}
         quality.require_landing_schema(landing)
-        landing["pos_transactions"] = self._spread(landing["pos_transactions"])
+        landing["pos_transactions"] = spread_if_few_splits(landing["pos_transactions"])
         steps = []
         for name, job in zip(LANDING_NAMES, ("bronze_stores", "bronze_products", "bronze_transactions")):
 

@@ -14,8 +14,8 @@ from ledgerlake.operators import gold, report
 from ledgerlake.plans.common import enriched_from_landing
 
 
-def _gold(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
-    return gold.aggregate_lines(enriched_from_landing(spark, landing_dir), name)
+def _gold(enriched: DataFrame, name: str) -> DataFrame:
+    return gold.aggregate_lines(enriched, name)
 
 
 # ---------------------------------------------------------------- summary report
@@ -23,42 +23,50 @@ def _gold(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
 
 def report_overall(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Headline figures: total sales, lines, mean line value, regions, stores."""
-    return report.overall(_gold(spark, landing_dir, "sales_by_region"))
+    e = enriched_from_landing(spark, landing_dir)
+    return report.overall(_gold(e, "sales_by_region"))
 
 
 def report_top_regions(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The five regions with the highest sales and their share of all sales."""
-    return report.top_regions(_gold(spark, landing_dir, "sales_by_region"))
+    e = enriched_from_landing(spark, landing_dir)
+    return report.top_regions(_gold(e, "sales_by_region"))
 
 
 def report_top_categories(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The five best-selling categories."""
-    return report.top_categories(_gold(spark, landing_dir, "top_categories"))
+    e = enriched_from_landing(spark, landing_dir)
+    return report.top_categories(_gold(e, "top_categories"))
 
 
 def report_best_day(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The day with the highest sales."""
-    return report.best_day(_gold(spark, landing_dir, "sales_daily"))
+    e = enriched_from_landing(spark, landing_dir)
+    return report.best_day(_gold(e, "sales_daily"))
 
 
 def report_worst_day(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The day with the lowest sales among days with lines."""
-    return report.worst_day(_gold(spark, landing_dir, "sales_daily"))
+    e = enriched_from_landing(spark, landing_dir)
+    return report.worst_day(_gold(e, "sales_daily"))
 
 
 def report_avg_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Mean daily sales over days with lines."""
-    return report.avg_daily(_gold(spark, landing_dir, "sales_daily"))
+    e = enriched_from_landing(spark, landing_dir)
+    return report.avg_daily(_gold(e, "sales_daily"))
 
 
 def report_peak_hours(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The five busiest hours of the day by sales, with a time-slot label."""
-    return report.peak_hours(enriched_from_landing(spark, landing_dir))
+    e = enriched_from_landing(spark, landing_dir)
+    return report.peak_hours(e)
 
 
 def report_discounts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Mean discount, total discount and share of discounted lines."""
-    return report.discounts(enriched_from_landing(spark, landing_dir))
+    e = enriched_from_landing(spark, landing_dir)
+    return report.discounts(e)
 
 
 # ---------------------------------------------------------------- dashboard
@@ -66,110 +74,127 @@ def report_discounts(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """KPI tiles for the latest year, read from the yearly table."""
-    yearly = _gold(spark, landing_dir, "sales_yearly")
+    e = enriched_from_landing(spark, landing_dir)
+    yearly = _gold(e, "sales_yearly")
     return dd.kpi_summary(yearly, dd.Period("year", dd.latest_year(yearly)))
 
 
 def kpi_summary_true_period(spark: SparkSession, landing_dir: str) -> DataFrame:
     """KPI tiles for the latest ISO week of the latest year, read from the daily table."""
-    daily = _gold(spark, landing_dir, "sales_daily")
-    weekly = _gold(spark, landing_dir, "sales_weekly")
-    year = dd.latest_year(_gold(spark, landing_dir, "sales_yearly"))
+    e = enriched_from_landing(spark, landing_dir)
+    daily = _gold(e, "sales_daily")
+    weekly = _gold(e, "sales_weekly")
+    year = dd.latest_year(_gold(e, "sales_yearly"))
     return dd.kpi_summary_true_period(daily, dd.Period("week", year, None, dd.latest_week(weekly, year)))
 
 
 def available_years(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Years for the year selector, the latest flagged."""
-    return dd.available_years(_gold(spark, landing_dir, "sales_yearly"))
+    e = enriched_from_landing(spark, landing_dir)
+    return dd.available_years(_gold(e, "sales_yearly"))
 
 
 def available_months(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Months of the latest year for the month selector."""
-    year = dd.latest_year(_gold(spark, landing_dir, "sales_yearly"))
-    return dd.available_months(_gold(spark, landing_dir, "sales_monthly"), year)
+    e = enriched_from_landing(spark, landing_dir)
+    year = dd.latest_year(_gold(e, "sales_yearly"))
+    return dd.available_months(_gold(e, "sales_monthly"), year)
 
 
 def available_weeks(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Weeks of the latest year for the week selector."""
-    year = dd.latest_year(_gold(spark, landing_dir, "sales_yearly"))
-    return dd.available_weeks(_gold(spark, landing_dir, "sales_weekly"), year)
+    e = enriched_from_landing(spark, landing_dir)
+    year = dd.latest_year(_gold(e, "sales_yearly"))
+    return dd.available_weeks(_gold(e, "sales_weekly"), year)
 
 
 def overview_years(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Sales per year for the overview chart (all years)."""
-    return dd.overview_years(_gold(spark, landing_dir, "sales_yearly"))
+    e = enriched_from_landing(spark, landing_dir)
+    return dd.overview_years(_gold(e, "sales_yearly"))
 
 
 def overview_regions(spark: SparkSession, landing_dir: str) -> DataFrame:
     """All-time sales per region."""
-    return dd.overview_regions(_gold(spark, landing_dir, "sales_by_region"))
+    e = enriched_from_landing(spark, landing_dir)
+    return dd.overview_regions(_gold(e, "sales_by_region"))
 
 
 def overview_categories(spark: SparkSession, landing_dir: str) -> DataFrame:
     """All-time sales of the top categories."""
-    return dd.overview_categories(_gold(spark, landing_dir, "top_categories"))
+    e = enriched_from_landing(spark, landing_dir)
+    return dd.overview_categories(_gold(e, "top_categories"))
 
 
-def _latest_year(spark, landing_dir):
-    return dd.latest_year(_gold(spark, landing_dir, "sales_yearly"))
+def _latest_year(e: DataFrame):
+    return dd.latest_year(_gold(e, "sales_yearly"))
 
 
-def _latest_month(spark, landing_dir):
-    year = _latest_year(spark, landing_dir)
-    return year, dd.latest_month(_gold(spark, landing_dir, "sales_monthly"), year)
+def _latest_month(e: DataFrame):
+    year = _latest_year(e)
+    return year, dd.latest_month(_gold(e, "sales_monthly"), year)
 
 
-def _latest_week(spark, landing_dir):
-    year = _latest_year(spark, landing_dir)
-    return year, dd.latest_week(_gold(spark, landing_dir, "sales_weekly"), year)
+def _latest_week(e: DataFrame):
+    year = _latest_year(e)
+    return year, dd.latest_week(_gold(e, "sales_weekly"), year)
 
 
 def year_series(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Monthly sales of the latest year."""
-    return dd.year_series(_gold(spark, landing_dir, "sales_monthly"), _latest_year(spark, landing_dir))
+    e = enriched_from_landing(spark, landing_dir)
+    return dd.year_series(_gold(e, "sales_monthly"), _latest_year(e))
 
 
 def year_regions(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Sales per region within the latest year."""
-    return dd.year_regions(_gold(spark, landing_dir, "sales_yearly_by_region"), _latest_year(spark, landing_dir))
+    e = enriched_from_landing(spark, landing_dir)
+    return dd.year_regions(_gold(e, "sales_yearly_by_region"), _latest_year(e))
 
 
 def year_categories(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The ten best-selling categories within the latest year."""
+    e = enriched_from_landing(spark, landing_dir)
     return dd.year_categories(
-        _gold(spark, landing_dir, "sales_yearly_by_category"), _latest_year(spark, landing_dir)
+        _gold(e, "sales_yearly_by_category"), _latest_year(e)
     )
 
 
 def month_series(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Daily sales within the latest month."""
-    return dd.month_series(_gold(spark, landing_dir, "sales_daily"), *_latest_month(spark, landing_dir))
+    e = enriched_from_landing(spark, landing_dir)
+    return dd.month_series(_gold(e, "sales_daily"), *_latest_month(e))
 
 
 def month_regions(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Sales per region within the latest month."""
-    return dd.month_regions(_gold(spark, landing_dir, "sales_daily_by_region"), *_latest_month(spark, landing_dir))
+    e = enriched_from_landing(spark, landing_dir)
+    return dd.month_regions(_gold(e, "sales_daily_by_region"), *_latest_month(e))
 
 
 def month_categories(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The ten best-selling categories within the latest month."""
+    e = enriched_from_landing(spark, landing_dir)
     return dd.month_categories(
-        _gold(spark, landing_dir, "sales_daily_by_category"), *_latest_month(spark, landing_dir)
+        _gold(e, "sales_daily_by_category"), *_latest_month(e)
     )
 
 
 def week_series(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Daily sales within the latest ISO week of the latest year."""
-    return dd.week_series(_gold(spark, landing_dir, "sales_daily"), *_latest_week(spark, landing_dir))
+    e = enriched_from_landing(spark, landing_dir)
+    return dd.week_series(_gold(e, "sales_daily"), *_latest_week(e))
 
 
 def week_regions(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Sales per region within the latest ISO week of the latest year."""
-    return dd.week_regions(_gold(spark, landing_dir, "sales_daily_by_region"), *_latest_week(spark, landing_dir))
+    e = enriched_from_landing(spark, landing_dir)
+    return dd.week_regions(_gold(e, "sales_daily_by_region"), *_latest_week(e))
 
 
 def week_categories(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The ten best-selling categories within the latest ISO week of the latest year."""
+    e = enriched_from_landing(spark, landing_dir)
     return dd.week_categories(
-        _gold(spark, landing_dir, "sales_daily_by_category"), *_latest_week(spark, landing_dir)
+        _gold(e, "sales_daily_by_category"), *_latest_week(e)
     )

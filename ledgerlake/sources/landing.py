@@ -45,3 +45,13 @@ def landing_tables(spark: SparkSession, landing_dir: str) -> tuple[DataFrame, Da
         read_landing(spark, landing_dir, "products"),
         read_landing(spark, landing_dir, "pos_transactions"),
     )
+
+
+def spread_if_few_splits(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer splits than the cluster has cores (one
+    large file, say) so later stages run in parallel. Large tables already come in
+    many splits and are returned unchanged, without a shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
