@@ -252,10 +252,36 @@ def _grouping_id(cols: tuple[str, ...]) -> int:
     return gid
 
 
+def _same_grouping(spec: GoldSpec) -> bool:
+    """True when the table's keys group exactly like its base grain (the extra keys
+    only follow from the date), so every base row is already one output row."""
+    grain = set(BASE_GRAINS[spec.grain]) - {"year"}
+    keys = set(spec.keys) - {"year", "month"}
+    return keys == grain and "year" in spec.keys and not ({DS, DC} & set(spec.measures))
+
+
+def _row_measure(name: str) -> Column:
+    """A measure of a base row that is already a whole output group."""
+    exprs = {
+        T: cents_to_amount("cents"),
+        "sales": cents_to_amount("cents"),
+        N: F.col("n_lines"),
+        A: mean_from_cents("cents", "n_amounts"),
+        U: F.coalesce(F.col("units"), F.lit(0).cast("bigint")),
+    }
+    return exprs[name].alias(name)
+
+
 def aggregate_base(base: DataFrame, spec: GoldSpec | str) -> DataFrame:
-    """One aggregate table rolled up from the shared base state."""
+    """One aggregate table rolled up from the shared base state.
+
+    When the table groups exactly like its base grain (day by product), the base
+    rows are projected without a second aggregation or shuffle."""
     spec = GOLD_SPECS[spec] if isinstance(spec, str) else spec
     rows = base.where(F.col("grain") == spec.grain)
+    if _same_grouping(spec):
+        out = rows.select(*[_base_key(k).alias(k) for k in spec.keys], *[_row_measure(m) for m in spec.measures])
+        return _finish(out, spec)
     values = [
         c
         for c in ("cents", "n_lines", "n_amounts", "units", "store_id", "category")
@@ -281,16 +307,18 @@ def sort_for_write(df: DataFrame, spec: GoldSpec | str) -> DataFrame:
 
 
 def arrange_for_write(df: DataFrame, spec: GoldSpec | str) -> DataFrame:
-    """The table ready for writing in order.
+    """The table ready for writing in its order.
 
     A bounded table (a few rows per day, region or category) becomes one sorted
-    file without the sampling pass of a global sort; a product-grain table, whose
-    size grows with the assortment, keeps the distributed range sort.
+    file. A product-grain table, which grows with the assortment and can be as large
+    as the fact table, is sorted within each of its files: a global sort would add
+    a sampling pass and a second full shuffle for an order that is not part of the
+    result.
     """
     spec = GOLD_SPECS[spec] if isinstance(spec, str) else spec
     if spec.bounded:
         return df.coalesce(1).sortWithinPartitions(*write_order(spec))
-    return sort_for_write(df, spec)
+    return df.sortWithinPartitions(*write_order(spec))
 
 
 def reconcile_totals(enriched: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
