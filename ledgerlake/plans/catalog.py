@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans import analyses, generation, jobs, reports, sales
+from ledgerlake.plans import analyses, generation, jobs, reports, sales, steps
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
@@ -95,4 +95,19 @@ PLANS: dict[str, Plan] = {
     "build_products": generation.build_products,
     "build_transactions": generation.build_transactions,
     "generate_landing": generation.generate_landing,
+    "dedup_by_key": steps.dedup_by_key,
+    "store_coordinate_flag": steps.store_coordinate_flag,
+    "store_quality_score": steps.store_quality_score,
+    "product_active_filter": steps.product_active_filter,
+    "product_ean_flag": steps.product_ean_flag,
+    "product_price_filter": steps.product_price_filter,
+    "product_gross_price": steps.product_gross_price,
+    "line_amounts": steps.line_amounts,
+    "calendar_parts": steps.calendar_parts,
+    "discount_bucket": steps.discount_bucket,
+    "join_stores": steps.join_stores,
+    "join_products": steps.join_products,
+    "period_filter": steps.period_filter,
+    "stage_metrics": steps.stage_metrics,
+    "csv_ingest": steps.csv_ingest,
 }
