@@ -43,6 +43,8 @@ SEASON_MULTIPLIERS = [0.85, 0.90, 0.95, 1.00, 1.05, 1.10, 1.15, 1.10, 1.05, 1.10
 # Raw weight of any hour of a public holiday.
 HOLIDAY_WEIGHT = 0.1
 DEFAULT_GROWTH = 0.15
+# Year totals of raw weights are summed as integers in this unit.
+WEIGHT_SCALE = 1e9
 # Buckets per year used to join uniform draws to the hourly CDF by equality.
 SAMPLE_BUCKETS = 4096
 
@@ -112,7 +114,13 @@ def traffic_weights(
     normal = hour_w * F.lit(float(peak_multiplier)) * month_w
     raw = F.when(holiday, F.lit(HOLIDAY_WEIGHT)).otherwise(normal) if holidays else normal
     hours = calendar.select("hour_start", "year", holiday.alias("is_holiday"), raw.alias("raw_weight"))
-    totals = hours.groupBy("year").agg(F.sum("raw_weight").alias("_year_total"))
+    # The year total is summed in units of 1e-9, so it is the same whatever the
+    # partitioning and order of the hours; the sampling CDF depends on it.
+    totals = hours.groupBy("year").agg(
+        (F.sum(F.rint(F.col("raw_weight") * WEIGHT_SCALE).cast("bigint")).cast("double") / WEIGHT_SCALE).alias(
+            "_year_total"
+        )
+    )
     # One row per calendar year, so the broadcast is tiny.
     return hours.join(F.broadcast(totals), "year").select(
         "hour_start", "year", "is_holiday", "raw_weight", (F.col("raw_weight") / F.col("_year_total")).alias("weight")

@@ -2,8 +2,8 @@
 -- Expected share of a year's traffic per hour.
 WITH raw AS (
     SELECT hour_start, year, is_holiday,
-           CASE WHEN is_holiday THEN 0.1
-                ELSE (CASE WHEN is_weekend THEN
+           CASE WHEN is_holiday THEN CAST(0.1 AS DOUBLE)
+                ELSE CAST(CASE WHEN is_weekend THEN
                           CASE WHEN hour <= 7 THEN 0.05 WHEN hour <= 9 THEN 0.3 WHEN hour <= 11 THEN 0.7
                                WHEN hour <= 15 THEN 1.0 WHEN hour <= 17 THEN 0.8 WHEN hour <= 19 THEN 0.5
                                ELSE 0.1 END
@@ -11,8 +11,8 @@ WITH raw AS (
                           CASE WHEN hour <= 6 THEN 0.05 WHEN hour <= 8 THEN 0.5 WHEN hour <= 10 THEN 0.6
                                WHEN hour <= 13 THEN 0.8 WHEN hour <= 16 THEN 0.9 WHEN hour <= 18 THEN 1.0
                                WHEN hour <= 20 THEN 0.6 ELSE 0.1 END
-                      END) * 1.0
-                     * [0.85, 0.90, 0.95, 1.00, 1.05, 1.10, 1.15, 1.10, 1.05, 1.10, 1.20, 1.40][month]
+                      END AS DOUBLE) * CAST(1.0 AS DOUBLE)
+                     * CAST([0.85, 0.90, 0.95, 1.00, 1.05, 1.10, 1.15, 1.10, 1.05, 1.10, 1.20, 1.40] AS DOUBLE[])[month]
            END AS raw_weight
     FROM (SELECT *, ((month(date), day(date)) IN ((1, 1), (5, 1), (10, 3), (12, 25), (12, 26))
            OR date IN (
@@ -24,5 +24,5 @@ WITH raw AS (
                DATE '2025-04-18', DATE '2025-04-20', DATE '2025-04-21')) AS is_holiday FROM hourly_calendar)
 )
 SELECT hour_start, year, is_holiday, CAST(raw_weight AS DOUBLE) AS raw_weight,
-       raw_weight / sum(raw_weight) OVER (PARTITION BY year) AS weight
+       raw_weight / (CAST(sum(CAST(round_even(raw_weight * 1e9, 0) AS BIGINT)) OVER (PARTITION BY year) AS DOUBLE) / 1e9) AS weight
 FROM raw

@@ -1,9 +1,10 @@
 -- with: enriched
 -- Year-on-year sales growth per category (previous calendar year only).
 WITH per_year AS (
-    SELECT category, year, CAST(coalesce(sum(CAST(round_even(total_amount * 100, 0) AS BIGINT)), 0) AS DOUBLE) / 100 AS total_sales FROM enriched GROUP BY ALL
+    SELECT category, year, CAST(coalesce(sum(CAST(round_even(total_amount * 100, 0) AS BIGINT)), 0) AS BIGINT) AS c
+    FROM enriched GROUP BY ALL
 )
-SELECT c.category, c.year, c.total_sales, p.total_sales AS prev_total_sales,
-       (c.total_sales - p.total_sales) * 100 / nullif(p.total_sales, 0) AS growth_pct
-FROM per_year c
-LEFT JOIN per_year p ON c.category IS NOT DISTINCT FROM p.category AND p.year = c.year - 1
+SELECT cur.category, cur.year, CAST(cur.c AS DOUBLE) / 100 AS total_sales, CAST(p.c AS DOUBLE) / 100 AS prev_total_sales,
+       CAST(cur.c - p.c AS DOUBLE) * 100 / nullif(CAST(p.c AS DOUBLE), 0) AS growth_pct
+FROM per_year cur
+LEFT JOIN per_year p ON cur.category IS NOT DISTINCT FROM p.category AND p.year = cur.year - 1
