@@ -117,25 +117,34 @@ def duplicate_lines_report(transactions: DataFrame) -> DataFrame:
     """Transaction ids landed more than once: rows, distinct versions (all eight
     columns), distinct variants (all but received_at) and the arrival span.
 
-    Distinct counts are built from nested group-bys rather than distinct sets, so
-    every level combines partially before its shuffle and a hot id stays cheap.
+    Repeated ids are found from the id column alone (a partially combined count, so
+    a hot id costs one row per task), and only their rows are carried on: a left
+    semi join that AQE broadcasts when the id set is small and splits when one id is
+    hot. Distinct counts on that subset come from nested group-bys, never from
+    collecting a group.
     """
     content = [c for c in TX_COLUMNS if c != "received_at"]
-    versions = transactions.groupBy(*TX_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = (
+        transactions.groupBy("transaction_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("transaction_id")
+    )
+    rows = transactions.select(*TX_COLUMNS).join(repeated, "transaction_id", "left_semi")
+    versions = rows.groupBy(*TX_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     variants = versions.groupBy(*content).agg(
         F.sum("_n").alias("_n"),
         F.count(F.lit(1)).alias("_versions"),
         F.min("received_at").alias("_first"),
         F.max("received_at").alias("_last"),
     )
-    per_id = variants.groupBy("transaction_id").agg(
+    return variants.groupBy("transaction_id").agg(
         F.sum("_n").alias("num_rows"),
         F.sum("_versions").alias("num_versions"),
         F.count(F.lit(1)).alias("num_variants"),
         F.min("_first").alias("first_received"),
         F.max("_last").alias("last_received"),
     )
-    return per_id.where(F.col("num_rows") > 1)
 
 
 def late_arrivals_by_store(transactions: DataFrame, late_after_days: int = 1) -> DataFrame:
