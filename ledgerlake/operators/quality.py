@@ -177,3 +177,14 @@ def latest_per_transaction(transactions: DataFrame) -> DataFrame:
     )
     rest = [F.col(f"_row.{c}").alias(c) for c in transactions.columns if c != "transaction_id"]
     return picked.select("transaction_id", *rest).select(*transactions.columns)
+
+
+def merge_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Merge newly landed lines into a current-state table: for every transaction_id
+    the row with the latest received_at wins (a tie keeps the row that sorts last).
+
+    Merging the same lines again gives the same table, so a replayed batch changes
+    nothing. Without a table format that rewrites single files, the merged table is
+    written as a new full version by the caller.
+    """
+    return latest_per_transaction(current.unionByName(incoming.select(*current.columns)))

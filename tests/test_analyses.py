@@ -70,3 +70,16 @@ def test_landing_schema_check_flags_missing_and_mistyped(spark, sf001):
     assert price["present"] and price["found_type"] == "STRING" and not price["type_ok"]
     with pytest.raises(quality.LandingSchemaError):
         quality.require_landing_schema(tables)
+
+
+def test_merge_latest_is_idempotent_and_order_free(spark, sf001):
+    from ledgerlake.sources.landing import read_landing
+
+    tx = read_landing(spark, sf001, "pos_transactions")
+    early = tx.where("received_at < '2023-01-01'")
+    late = tx.where("received_at >= '2023-01-01'")
+    empty = tx.limit(0)
+    once = quality.merge_latest(quality.merge_latest(empty, early), late)
+    twice = quality.merge_latest(once, late)
+    whole = quality.latest_per_transaction(tx)
+    assert sorted(once.collect()) == sorted(whole.collect()) == sorted(twice.collect())

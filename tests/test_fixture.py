@@ -164,3 +164,19 @@ def test_negative_and_null_discounts_and_null_category(spark):
     ).withColumns({"year": F.lit(2024), "month": F.lit(1), "quantity": F.lit(1).cast("bigint")})
     daily = gold.aggregate_lines(e, "sales_daily").first()
     assert daily["num_categories"] == 2
+
+
+def test_wall_clock_times_ignore_the_session_time_zone(spark, tables):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        e = _by(tables[2], "transaction_id")
+        # 2024-03-31 02:30 does not exist on Berlin clocks; as a wall-clock value it stays hour 2.
+        assert (e[10]["hour"], e[10]["weekday"]) == (2, 7)
+        assert (e[1]["year"], e[1]["hour"]) == (2020, 23)
+        from ledgerlake.operators import traffic
+
+        cal = traffic.hourly_calendar(spark, dt.date(2024, 3, 31), dt.date(2024, 4, 1))
+        assert cal.count() == 25 and cal.select("hour").distinct().count() == 24
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
