@@ -11,12 +11,6 @@ from ledgerlake import schemas
 from ledgerlake.functions.calendar import ean13_check_digit
 from ledgerlake.operators.joins import broadcast_if_small
 
-CHECK_SCHEMA = (
-    "table_name string, column_name string, present boolean, found_type string, "
-    "type_ok boolean, null_count bigint"
-)
-
-
 class LandingSchemaError(ValueError):
     """A landing table lacks a required column or carries it with the wrong type."""
 
