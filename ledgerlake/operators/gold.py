@@ -272,13 +272,16 @@ def _row_measure(name: str) -> Column:
     return exprs[name].alias(name)
 
 
-def aggregate_base(base: DataFrame, spec: GoldSpec | str) -> DataFrame:
+def aggregate_base(base: DataFrame, spec: GoldSpec | str, single_task: bool = False) -> DataFrame:
     """One aggregate table rolled up from the shared base state.
 
     When the table groups exactly like its base grain (day by product), the base
-    rows are projected without a second aggregation or shuffle."""
+    rows are projected without a second aggregation or shuffle. ``single_task``
+    rolls a bounded grain up in one task, which needs no shuffle at all."""
     spec = GOLD_SPECS[spec] if isinstance(spec, str) else spec
     rows = base.where(F.col("grain") == spec.grain)
+    if single_task:
+        rows = rows.coalesce(1)
     if _same_grouping(spec):
         out = rows.select(*[_base_key(k).alias(k) for k in spec.keys], *[_row_measure(m) for m in spec.measures])
         return _finish(out, spec)

@@ -242,7 +242,8 @@ class Refresh:
             spec = gold.GOLD_SPECS[name]
 
             def build(spec=spec) -> DataFrame:
-                return gold.arrange_for_write(gold.aggregate_base(self._read("sales_base_state"), spec), spec)
+                base = self._read("sales_base_state")
+                return gold.arrange_for_write(gold.aggregate_base(base, spec, single_task=spec.bounded), spec)
 
             def measures(spec=spec) -> dict:
                 if spec.name not in gold.SUMMARISED_TABLES:
