@@ -7,7 +7,7 @@ dashboards over very large tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import calendar as cal
@@ -153,3 +153,66 @@ def approx_basket_value_quantiles(enriched: DataFrame, accuracy: int = QUANTILE_
         F.percentile_approx("total_amount", 0.5, accuracy).alias("p50"),
         F.percentile_approx("total_amount", 0.9, accuracy).alias("p90"),
     )
+
+
+# Payment method spellings seen at the tills, folded to one name per method
+# (lower-cased and trimmed before lookup; "ec" is the former name of the girocard).
+PAYMENT_METHODS = {
+    "girocard": "Girocard",
+    "ec": "Girocard",
+    "bar": "Bar",
+    "kreditkarte": "Kreditkarte",
+    "mobil": "Mobil",
+}
+
+
+def canonical_payment_method(c: Column | str = "payment_method") -> Column:
+    """The payment method with spelling variants folded; unknown spellings are kept
+    trimmed as written and null stays null."""
+    col = F.col(c) if isinstance(c, str) else c
+    key = F.lower(F.trim(col))
+    mapping = F.create_map(*[F.lit(x) for kv in PAYMENT_METHODS.items() for x in kv])
+    return F.coalesce(mapping[key], F.trim(col))
+
+
+def payment_method_mix(enriched: DataFrame) -> DataFrame:
+    """Per year and folded payment method: lines, sales and share of the year's sales."""
+    per_method = enriched.groupBy("year", canonical_payment_method().alias("payment_method")).agg(
+        F.count(F.lit(1)).alias("num_transactions"), sum_cents("total_amount").alias("_cents")
+    )
+    per_year = per_method.groupBy("year").agg(F.sum("_cents").alias("_year_cents"))
+    # One row per calendar year, so the broadcast is tiny.
+    joined = per_method.join(F.broadcast(per_year), "year")
+    return joined.select(
+        "year",
+        "payment_method",
+        "num_transactions",
+        cents_to_amount("_cents").alias("total_sales"),
+        F.try_divide(
+            F.col("_cents").cast("double") * 100, F.when(F.col("_year_cents") != 0, F.col("_year_cents"))
+        ).alias("share_pct"),
+    )
+
+
+def late_lines_impact_daily(enriched: DataFrame, late_after_days: int = 1) -> DataFrame:
+    """Per sales date: total sales and the part of them that landed more than
+    ``late_after_days`` calendar days after the sale, i.e. after the first refresh
+    that could have counted them."""
+    delay = F.datediff(F.to_date("received_at"), F.to_date(TS))
+    late_amount = F.when(delay > late_after_days, F.col("total_amount"))
+    per_day = enriched.groupBy(F.to_date(TS).alias("date")).agg(
+        sum_cents("total_amount").alias("_cents"),
+        sum_cents(late_amount).alias("_late_cents"),
+        F.count(F.lit(1)).alias("num_transactions"),
+        F.count_if(delay > late_after_days).alias("late_lines"),
+    )
+    return per_day.select(
+        "date",
+        "num_transactions",
+        "late_lines",
+        cents_to_amount("_cents").alias("total_sales"),
+        cents_to_amount("_late_cents").alias("late_sales"),
+        F.try_divide(
+            F.col("_late_cents").cast("double") * 100, F.when(F.col("_cents") != 0, F.col("_cents").cast("double"))
+        ).alias("late_share_pct"),
+    )

@@ -85,3 +85,13 @@ def late_arrivals_by_store(spark: SparkSession, landing_dir: str) -> DataFrame:
 def upsert_transactions(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Current state of every transaction id after merging all landed lines."""
     return quality.latest_per_transaction(landing(spark, landing_dir, "pos_transactions"))
+
+
+def payment_method_mix(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Lines, sales and share per year and payment method, spelling variants folded."""
+    return analytics.payment_method_mix(enriched_from_landing(spark, landing_dir))
+
+
+def late_lines_impact_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per sales date, the part of its sales that landed after the next day."""
+    return analytics.late_lines_impact_daily(enriched_from_landing(spark, landing_dir))

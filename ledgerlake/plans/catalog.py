@@ -76,6 +76,8 @@ PLANS: dict[str, Plan] = {
     "duplicate_lines_report": analyses.duplicate_lines_report,
     "late_arrivals_by_store": analyses.late_arrivals_by_store,
     "upsert_transactions": analyses.upsert_transactions,
+    "payment_method_mix": analyses.payment_method_mix,
+    "late_lines_impact_daily": analyses.late_lines_impact_daily,
     "bronze_stores": jobs.bronze_stores,
     "bronze_products": jobs.bronze_products,
     "bronze_transactions": jobs.bronze_transactions,
