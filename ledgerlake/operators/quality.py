@@ -182,3 +182,28 @@ def merge_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
     written as a new full version by the caller.
     """
     return latest_per_transaction(current.unionByName(incoming.select(*current.columns)))
+
+
+def store_quality_overview(stores: DataFrame, stores_clean: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per region of the cleaned store master: stores, with valid and invalid
+    coordinates, whose id was delivered more than once, and that opened after their
+    first till line. Raw repeats and first sales are one small aggregate each,
+    joined by store_id."""
+    repeats = stores.groupBy("store_id").agg((F.count(F.lit(1)) > 1).alias("_repeated"))
+    first_sale = (
+        transactions.where(F.col("store_id").isNotNull())
+        .groupBy("store_id")
+        .agg(F.min(F.to_date("transaction_datetime")).alias("_first_sale"))
+    )
+    joined = (
+        stores_clean.select("store_id", "region", "valid_coordinates", "opening_date")
+        .join(repeats, "store_id", "left")
+        .join(first_sale, "store_id", "left")
+    )
+    return joined.groupBy("region").agg(
+        F.count(F.lit(1)).alias("num_stores"),
+        F.count_if(F.col("valid_coordinates")).alias("valid_coordinates"),
+        F.count_if(~F.col("valid_coordinates")).alias("invalid_coordinates"),
+        F.count_if(F.col("_repeated")).alias("repeated_ids"),
+        F.count_if(F.col("opening_date") > F.col("_first_sale")).alias("opened_after_first_sale"),
+    )

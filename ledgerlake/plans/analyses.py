@@ -95,3 +95,9 @@ def payment_method_mix(spark: SparkSession, landing_dir: str) -> DataFrame:
 def late_lines_impact_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per sales date, the part of its sales that landed after the next day."""
     return analytics.late_lines_impact_daily(enriched_from_landing(spark, landing_dir))
+
+
+def store_quality_overview(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per region: stores, coordinate validity, repeated ids, openings after first sale."""
+    stores, _, transactions = landing_tables(spark, landing_dir)
+    return quality.store_quality_overview(stores, silver.clean_stores(stores), transactions)

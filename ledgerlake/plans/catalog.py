@@ -78,6 +78,7 @@ PLANS: dict[str, Plan] = {
     "upsert_transactions": analyses.upsert_transactions,
     "payment_method_mix": analyses.payment_method_mix,
     "late_lines_impact_daily": analyses.late_lines_impact_daily,
+    "store_quality_overview": analyses.store_quality_overview,
     "bronze_stores": jobs.bronze_stores,
     "bronze_products": jobs.bronze_products,
     "bronze_transactions": jobs.bronze_transactions,
