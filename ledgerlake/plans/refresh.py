@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
-from ledgerlake.functions.money import cents_to_amount, sum_cents
+from ledgerlake.functions.money import cents_to_amount, mean_from_cents, sum_cents
 from ledgerlake.operators import gold, quality, silver
 from ledgerlake.sources import sinks
 from ledgerlake.sources.landing import read_landing, spread_if_few_splits, table_path
 
 # Bump when a job's logic changes, so resumed runs rebuild its tables.
-JOB_VERSION = "1"
+JOB_VERSION = "2"
 METRICS_DDL = "layer string, table_name string, num_rows bigint, total_sales double, avg_daily_sales double"
 LANDING_NAMES = ("stores", "products", "pos_transactions")
 # Independent tables of one stage are written by concurrent Spark jobs, so small
@@ -251,7 +251,7 @@ class Refresh:
                 value = "sales" if "sales" in spec.measures else "total_sales"
                 out = {"total_sales": cents_to_amount(sum_cents(value))}
                 if spec.name == "sales_daily":
-                    out["avg_daily_sales"] = F.avg(value)
+                    out["avg_daily_sales"] = mean_from_cents(sum_cents(value), F.count(F.lit(1)))
                 return out
 
             steps.append(

@@ -6,14 +6,14 @@ UNION ALL SELECT 'bronze', 'bronze_transactions', (SELECT count(*) FROM pos_tran
 UNION ALL SELECT 'silver', 'silver_stores', (SELECT count(*) FROM silver_stores), NULL, NULL
 UNION ALL SELECT 'silver', 'silver_products', (SELECT count(*) FROM silver_products), NULL, NULL
 UNION ALL SELECT 'silver', 'silver_transactions', (SELECT count(*) FROM enriched), NULL, NULL
-UNION ALL SELECT 'gold', 'sales_yearly', (SELECT count(*) FROM sales_yearly), (SELECT sum(total_sales) FROM sales_yearly), NULL
-UNION ALL SELECT 'gold', 'sales_monthly', (SELECT count(*) FROM sales_monthly), (SELECT sum(total_sales) FROM sales_monthly), NULL
-UNION ALL SELECT 'gold', 'sales_weekly', (SELECT count(*) FROM sales_weekly), (SELECT sum(total_sales) FROM sales_weekly), NULL
-UNION ALL SELECT 'gold', 'sales_daily', (SELECT count(*) FROM sales_daily), (SELECT sum(total_sales) FROM sales_daily), (SELECT avg(total_sales) FROM sales_daily)
-UNION ALL SELECT 'gold', 'sales_by_region', (SELECT count(*) FROM sales_by_region), (SELECT sum(total_sales) FROM sales_by_region), NULL
-UNION ALL SELECT 'gold', 'top_categories', (SELECT count(*) FROM top_categories), (SELECT sum(total_sales) FROM top_categories), NULL
-UNION ALL SELECT 'gold', 'hourly_sales', (SELECT count(*) FROM hourly_sales), (SELECT sum(sales) FROM hourly_sales), NULL
-UNION ALL SELECT 'gold', 'discount_analysis', (SELECT count(*) FROM discount_analysis), (SELECT sum(total_sales) FROM discount_analysis), NULL
+UNION ALL SELECT 'gold', 'sales_yearly', (SELECT count(*) FROM sales_yearly), (SELECT CAST(sum(CAST(round_even(total_sales * 100, 0) AS BIGINT)) AS DOUBLE) / 100 FROM sales_yearly), NULL
+UNION ALL SELECT 'gold', 'sales_monthly', (SELECT count(*) FROM sales_monthly), (SELECT CAST(sum(CAST(round_even(total_sales * 100, 0) AS BIGINT)) AS DOUBLE) / 100 FROM sales_monthly), NULL
+UNION ALL SELECT 'gold', 'sales_weekly', (SELECT count(*) FROM sales_weekly), (SELECT CAST(sum(CAST(round_even(total_sales * 100, 0) AS BIGINT)) AS DOUBLE) / 100 FROM sales_weekly), NULL
+UNION ALL SELECT 'gold', 'sales_daily', (SELECT count(*) FROM sales_daily), (SELECT CAST(sum(CAST(round_even(total_sales * 100, 0) AS BIGINT)) AS DOUBLE) / 100 FROM sales_daily), (SELECT (CAST(sum(CAST(round_even(total_sales * 100, 0) AS BIGINT)) AS DOUBLE) / 100) / count(*) FROM sales_daily)
+UNION ALL SELECT 'gold', 'sales_by_region', (SELECT count(*) FROM sales_by_region), (SELECT CAST(sum(CAST(round_even(total_sales * 100, 0) AS BIGINT)) AS DOUBLE) / 100 FROM sales_by_region), NULL
+UNION ALL SELECT 'gold', 'top_categories', (SELECT count(*) FROM top_categories), (SELECT CAST(sum(CAST(round_even(total_sales * 100, 0) AS BIGINT)) AS DOUBLE) / 100 FROM top_categories), NULL
+UNION ALL SELECT 'gold', 'hourly_sales', (SELECT count(*) FROM hourly_sales), (SELECT CAST(sum(CAST(round_even(sales * 100, 0) AS BIGINT)) AS DOUBLE) / 100 FROM hourly_sales), NULL
+UNION ALL SELECT 'gold', 'discount_analysis', (SELECT count(*) FROM discount_analysis), (SELECT CAST(sum(CAST(round_even(total_sales * 100, 0) AS BIGINT)) AS DOUBLE) / 100 FROM discount_analysis), NULL
 UNION ALL SELECT 'gold', 'sales_yearly_by_region', (SELECT count(*) FROM sales_yearly_by_region), NULL, NULL
 UNION ALL SELECT 'gold', 'sales_yearly_by_category', (SELECT count(*) FROM sales_yearly_by_category), NULL, NULL
 UNION ALL SELECT 'gold', 'sales_yearly_top_products', (SELECT count(*) FROM sales_yearly_top_products), NULL, NULL
