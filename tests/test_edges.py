@@ -56,3 +56,32 @@ def test_empty_facts_give_empty_typed_aggregates(spark):
     region = gold.aggregate_lines(empty, "sales_by_region")
     assert tuple(report.overall(region).first()) == (0.0, 0, None, 0, 0)
     assert report.avg_daily(gold.aggregate_lines(empty, "sales_daily")).first()[0] is None
+
+
+def test_landing_timestamps_keep_their_wall_clock(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from ledgerlake.sources.landing import read_landing
+
+    when = [dt.datetime(2024, 3, 31, 2, 30), dt.datetime(2024, 12, 31, 23, 59, 59)]
+    # Made-up till lines written with UTC-adjusted timestamps and an extra column.
+    table = pa.table(
+        {
+            "transaction_id": pa.array([1, 2], pa.int64()),
+            "store_id": pa.array([1, None], pa.int64()),
+            "product_id": pa.array([5, 6], pa.int64()),
+            "transaction_datetime": pa.array(when, pa.timestamp("us", tz="UTC")),
+            "quantity": pa.array([1, 2], pa.int64()),
+            "discount_percent": pa.array([0.0, None], pa.float64()),
+            "payment_method": pa.array(["Bar", None]),
+            "received_at": pa.array(when, pa.timestamp("us", tz="UTC")),
+            "till_no": pa.array([7, 8], pa.int32()),
+        }
+    )
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    pq.write_table(table, str(folder / "pos_transactions.parquet"))
+    df = read_landing(spark, str(folder), "pos_transactions")
+    assert df.columns[-1] == "till_no" and df.schema["transaction_datetime"].dataType.simpleString() == "timestamp_ntz"
+    assert sorted(r["transaction_datetime"] for r in df.collect()) == when
