@@ -279,7 +279,8 @@ def aggregate_base(base: DataFrame, spec: GoldSpec | str, single_task: bool = Fa
     rows are projected without a second aggregation or shuffle. ``single_task``
     rolls a bounded grain up in one task, which needs no shuffle at all."""
     spec = GOLD_SPECS[spec] if isinstance(spec, str) else spec
-    rows = base.where(F.col("grain") == spec.grain)
+    # A base read from one grain's partition folder has no grain column left.
+    rows = base.where(F.col("grain") == spec.grain) if "grain" in base.columns else base
     if single_task:
         rows = rows.coalesce(1)
     if _same_grouping(spec):

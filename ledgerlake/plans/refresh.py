@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerlake import schemas
 from ledgerlake.functions.money import cents_to_amount, mean_from_cents, sum_cents
 from ledgerlake.operators import gold, quality, silver
-from ledgerlake.sources import sinks
+from ledgerlake.sources import sinks, storage
 from ledgerlake.sources.landing import read_landing, spread_if_few_splits, table_path
 
 # Bump when a job's logic changes, so resumed runs rebuild its tables.
@@ -168,6 +168,15 @@ class Refresh:
     def _read(self, job: str) -> DataFrame:
         return self.spark.read.parquet(location(self.zones, job))
 
+    def _base_grain(self, grain: str) -> DataFrame:
+        """One grain's partition of the base state, read from its own folder so a
+        table lists only its files; a grain with no rows gives an empty table."""
+        folder = f"{location(self.zones, 'sales_base_state')}/grain={grain}"
+        if storage.exists(self.spark, folder):
+            return self.spark.read.parquet(folder)
+        schema = gold.base_state(self._read("silver_transactions")).schema
+        return self.spark.createDataFrame([], schema)
+
     def _concurrently(self, steps: list[Callable[[], StepResult]]) -> None:
         if len(steps) <= 1:
             for step in steps:
@@ -242,7 +251,7 @@ class Refresh:
             spec = gold.GOLD_SPECS[name]
 
             def build(spec=spec) -> DataFrame:
-                base = self._read("sales_base_state")
+                base = self._base_grain(spec.grain)
                 return gold.arrange_for_write(gold.aggregate_base(base, spec, single_task=spec.bounded), spec)
 
             def measures(spec=spec) -> dict:

@@ -120,3 +120,15 @@ def test_load_or_empty(spark, refreshed):
     missing = exports.load_or_empty(spark, tempfile.mkdtemp(), "sales_weekly_by_region")
     assert missing.count() == 0
     assert missing.columns == [c for c in gold.GOLD_SPECS["sales_weekly_by_region"].columns]
+
+
+def test_refresh_of_a_landing_zone_without_till_lines(spark, sf0001, tmp_path):
+    landing = tmp_path / "landing"
+    for name in ("stores", "products"):
+        read_landing(spark, sf0001, name).write.parquet(str(landing / f"{name}.parquet"))
+    read_landing(spark, sf0001, "pos_transactions").limit(0).write.parquet(str(landing / "pos_transactions.parquet"))
+    metrics = {r["table_name"]: r for r in refresh.full_refresh(spark, str(landing), str(tmp_path / "zones")).collect()}
+    assert len(metrics) == 26
+    for name in gold.GOLD_SPECS:
+        assert metrics[name]["num_rows"] == 0
+    assert metrics["sales_yearly"]["total_sales"] == 0.0
