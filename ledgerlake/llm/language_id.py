@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.llm import words
-from ledgerlake.llm.frames import pick
+from ledgerlake.llm.frames import pick, sized, stored
 
 BUCKETS = 1 << 15
 WIDTH = 16
@@ -140,17 +140,23 @@ def train(
 def labelled_sample(
     docs: DataFrame, text_col: str = "text", label_col: str = "lang", per_language: int = 1000, longest: int = 2000
 ) -> tuple[list[str], list[str]]:
-    """Texts and labels for training: at most ``per_language`` rows of each language,
+    """Texts and labels for training: at most ``per_language`` different texts of each language,
     chosen by hash, each with at most ``longest`` characters from a place also chosen by
     hash. Half of them are short pieces, so that short texts are learned and calibrated too."""
     rows = pick(docs, text=text_col, label=label_col).where("label is not null and text rlike '\\\\p{L}'")
-    place = F.xxhash64("text")
-    top = Window.partitionBy("label").orderBy("place", "text")
-    length = F.when(place % 2 == 0, F.lit(longest)).otherwise(F.pmod(place, F.lit(180)) + 20).cast("int")
+    rows = rows.withColumn("place", F.xxhash64("text"))
+    # Thin each language out to about twice the rows wanted before any are brought together.
+    sizes = stored(docs.sparkSession, rows.groupBy("label").agg(F.approx_count_distinct("place").alias("texts")), "languages")
+    drawn = F.abs(F.col("place") / 2.0**63) * F.col("texts") <= 2 * per_language
+    length = F.when(F.col("place") % 2 == 0, F.lit(longest)).otherwise(F.pmod("place", F.lit(180)) + 20).cast("int")
     room = F.greatest(F.length("text") - length, F.lit(0)) + 1
+    top = Window.partitionBy("label").orderBy("place")
     rows = (
-        rows.withColumn("place", place)
+        rows.join(sized(sizes), "label")
+        .where(drawn)
         .withColumn("text", F.substring("text", (F.pmod(F.xxhash64("place"), room) + 1).cast("int"), length))
+        .groupBy("label", "place")
+        .agg(F.min("text").alias("text"))
         .withColumn("nth", F.row_number().over(top))
         .where(F.col("nth") <= per_language)
         .select("text", "label")
