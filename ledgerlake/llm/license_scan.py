@@ -49,7 +49,9 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 
 def canonical(text: Column) -> Column:
     """Lower case, without copyright lines, as words with one blank between them."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(copyright\b|\(c\)|©)[^\n]*$", " ")
+    # A line that names a holder; text that was wrapped before "copyright holders" is none.
+    holder = r"(?m)^[^\p{L}\p{N}(©\n]*(copyright[ \t]*(\(c\)|©|[<\[]|[0-9]{4})|\(c\)|©)[^\n]*$"
+    text = F.regexp_replace(F.lower(text), holder, " ")
     text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
     for found, read in SPELLINGS.items():
         text = F.replace(text, F.lit(found), F.lit(read))
