@@ -32,9 +32,12 @@ def _lit(v: Value) -> Column:
 
 
 def iso_week_bounds(year: Value, week: Value) -> tuple[Column, Column]:
-    """Monday and Sunday of ISO week ``week`` of ISO week-year ``year``."""
+    """Monday and Sunday of ISO week ``week`` of ISO week-year ``year``; null if the year
+    has no such week (most years end with week 52)."""
     jan4 = F.make_date(_lit(year), F.lit(1), F.lit(4))
     monday = F.date_add(jan4, (_lit(week) - 1) * 7 - F.weekday(jan4))
+    # A week belongs to the year of its Thursday.
+    monday = F.when(F.year(F.date_add(monday, 3)) == _lit(year), monday)
     return monday, F.date_add(monday, 6)
 
 

@@ -208,8 +208,9 @@ def aggregate_lines(enriched: DataFrame, spec: GoldSpec | str) -> DataFrame:
     return _finish(out, spec)
 
 
-def base_state(enriched: DataFrame) -> DataFrame:
-    """Additive sales state at the four base grains, from one scan of E.
+def base_state(enriched: DataFrame, grains: list[str] | None = None) -> DataFrame:
+    """Additive sales state at the named base grains (all four without names), from one
+    scan of E.
 
     Output columns: grain, the base columns (null where the grain does not carry
     them), cents, n_lines, n_amounts, units.
@@ -227,7 +228,8 @@ def base_state(enriched: DataFrame) -> DataFrame:
         "total_amount",
         "quantity",
     )
-    sets = [list(cols) for cols in BASE_GRAINS.values()]
+    wanted = {label: cols for label, cols in BASE_GRAINS.items() if grains is None or label in grains}
+    sets = [list(cols) for cols in wanted.values()]
     grouped = prepared.groupingSets(sets, *BASE_COLUMNS).agg(
         sum_cents("total_amount").alias("cents"),
         F.count(F.lit(1)).alias("n_lines"),
@@ -236,7 +238,7 @@ def base_state(enriched: DataFrame) -> DataFrame:
         F.grouping_id(*BASE_COLUMNS).alias("_gid"),
     )
     grain = None
-    for label, cols in BASE_GRAINS.items():
+    for label, cols in wanted.items():
         gid = _grouping_id(cols)
         cond = F.col("_gid") == F.lit(gid)
         grain = F.when(cond, F.lit(label)) if grain is None else grain.when(cond, F.lit(label))
@@ -272,17 +274,14 @@ def _row_measure(name: str) -> Column:
     return exprs[name].alias(name)
 
 
-def aggregate_base(base: DataFrame, spec: GoldSpec | str, single_task: bool = False) -> DataFrame:
+def aggregate_base(base: DataFrame, spec: GoldSpec | str) -> DataFrame:
     """One aggregate table rolled up from the shared base state.
 
     When the table groups exactly like its base grain (day by product), the base
-    rows are projected without a second aggregation or shuffle. ``single_task``
-    rolls a bounded grain up in one task, which needs no shuffle at all."""
+    rows are projected without a second aggregation or shuffle."""
     spec = GOLD_SPECS[spec] if isinstance(spec, str) else spec
     # A base read from one grain's partition folder has no grain column left.
     rows = base.where(F.col("grain") == spec.grain) if "grain" in base.columns else base
-    if single_task:
-        rows = rows.coalesce(1)
     if _same_grouping(spec):
         out = rows.select(*[_base_key(k).alias(k) for k in spec.keys], *[_row_measure(m) for m in spec.measures])
         return _finish(out, spec)

@@ -11,6 +11,10 @@ from ledgerlake import schemas
 from ledgerlake.functions.calendar import ean13_check_digit
 from ledgerlake.operators.joins import broadcast_if_small
 
+# Types that landing readers turn into the required one without loss.
+READ_AS = {"timestamp": "timestamp_ntz"}
+
+
 class LandingSchemaError(ValueError):
     """A landing table lacks a required column or carries it with the wrong type."""
 
@@ -55,7 +59,7 @@ def require_landing_schema(tables: dict[str, DataFrame]) -> None:
         for col, expected in required:
             if col not in found:
                 problems.append(f"{table}.{col} is missing")
-            elif found[col] != expected:
+            elif READ_AS.get(found[col], found[col]) != expected:
                 problems.append(f"{table}.{col} is {found[col]}, expected {expected}")
     if problems:
         raise LandingSchemaError("; ".join(problems))

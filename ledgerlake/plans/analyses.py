@@ -82,11 +82,6 @@ def late_arrivals_by_store(spark: SparkSession, landing_dir: str) -> DataFrame:
     return quality.late_arrivals_by_store(landing(spark, landing_dir, "pos_transactions"))
 
 
-def upsert_transactions(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Current state of every transaction id after merging all landed lines."""
-    return quality.latest_per_transaction(landing(spark, landing_dir, "pos_transactions"))
-
-
 def payment_method_mix(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Lines, sales and share per year and payment method, spelling variants folded."""
     return analytics.payment_method_mix(enriched_from_landing(spark, landing_dir))

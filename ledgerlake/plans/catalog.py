@@ -75,7 +75,7 @@ PLANS: dict[str, Plan] = {
     "cleaning_loss_report": analyses.cleaning_loss_report,
     "duplicate_lines_report": analyses.duplicate_lines_report,
     "late_arrivals_by_store": analyses.late_arrivals_by_store,
-    "upsert_transactions": analyses.upsert_transactions,
+    "upsert_transactions": jobs.upsert_transactions,
     "payment_method_mix": analyses.payment_method_mix,
     "late_lines_impact_daily": analyses.late_lines_impact_daily,
     "store_quality_overview": analyses.store_quality_overview,

@@ -17,6 +17,7 @@ import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +26,17 @@ from ledgerlake import schemas
 from ledgerlake.functions.money import cents_to_amount, mean_from_cents, sum_cents
 from ledgerlake.operators import gold, quality, silver
 from ledgerlake.sources import sinks, storage
-from ledgerlake.sources.landing import read_landing, spread_if_few_splits, table_path
+from ledgerlake.sources.landing import (
+    REFRESHED,
+    landed_as_found,
+    read_deliveries,
+    read_landing,
+    spread_if_few_splits,
+    table_path,
+)
 
 # Bump when a job's logic changes, so resumed runs rebuild its tables.
-JOB_VERSION = "2"
+JOB_VERSION = "3"
 METRICS_DDL = "layer string, table_name string, num_rows bigint, total_sales double, avg_daily_sales double"
 LANDING_NAMES = ("stores", "products", "pos_transactions")
 # Independent tables of one stage are written by concurrent Spark jobs, so small
@@ -146,6 +154,7 @@ class Refresh:
         measures: Callable[[], dict] | None = None,
         partition_by: list[str] | None = None,
         extra_fingerprint: str = "",
+        subfolder: str = "",
     ) -> StepResult:
         path = location(self.zones, job)
         ups = [self.results[u] for u in upstream]
@@ -158,7 +167,7 @@ class Refresh:
                 self.results[job] = res
                 return res
         written = sinks.write_parquet(
-            build(), path, self.codec, self.level, partition_by, measures() if measures else None
+            build(), path, self.codec, self.level, partition_by, measures() if measures else None, subfolder
         )
         sinks.write_marker(self.spark, path, fingerprint, written.num_rows, written.metrics)
         res = StepResult(job, layer, written.num_rows, fingerprint, True, written.metrics)
@@ -174,7 +183,7 @@ class Refresh:
         folder = f"{location(self.zones, 'sales_base_state')}/grain={grain}"
         if storage.exists(self.spark, folder):
             return self.spark.read.parquet(folder)
-        schema = gold.base_state(self._read("silver_transactions")).schema
+        schema = gold.base_state(read_enriched(self.spark, self.zones)).schema
         return self.spark.createDataFrame([], schema)
 
     def _concurrently(self, steps: list[Callable[[], StepResult]]) -> None:
@@ -190,7 +199,7 @@ class Refresh:
 
     def bronze(self) -> None:
         landing = {n: read_landing(self.spark, self.landing_dir, n) for n in LANDING_NAMES}
-        quality.require_landing_schema(landing)
+        quality.require_landing_schema({n: landed_as_found(self.spark, self.landing_dir, n) for n in LANDING_NAMES})
         landing["pos_transactions"] = spread_if_few_splits(landing["pos_transactions"])
         steps = []
         for name, job in zip(LANDING_NAMES, ("bronze_stores", "bronze_products", "bronze_transactions")):
@@ -234,17 +243,20 @@ class Refresh:
             "silver",
             ["bronze_transactions", "silver_stores", "silver_products"],
             enriched,
+            subfolder=REFRESHED,
         )
 
     def gold(self, tables: list[str]) -> None:
         if not tables:
             return
+        grains = sorted({gold.GOLD_SPECS[name].grain for name in tables})
         self._step(
             "sales_base_state",
             "work",
             ["silver_transactions"],
-            lambda: gold.base_state(self._read("silver_transactions")),
+            lambda: gold.base_state(read_enriched(self.spark, self.zones), grains),
             partition_by=["grain"],
+            extra_fingerprint=",".join(grains),
         )
         steps = []
         for name in tables:
@@ -252,7 +264,7 @@ class Refresh:
 
             def build(spec=spec) -> DataFrame:
                 base = self._base_grain(spec.grain)
-                return gold.arrange_for_write(gold.aggregate_base(base, spec, single_task=spec.bounded), spec)
+                return gold.arrange_for_write(gold.aggregate_base(base, spec), spec)
 
             def measures(spec=spec) -> dict:
                 if spec.name not in gold.SUMMARISED_TABLES:
@@ -323,8 +335,13 @@ def resume_refresh(
     return Refresh(spark, landing_dir, Zones(zone_root), codec, level, resume=True).run(gold_tables)
 
 
+def received_until(spark: SparkSession, zones: Zones) -> datetime | None:
+    """When the last till line of the refresh arrived; a stream goes on from there."""
+    return spark.read.parquet(location(zones, "bronze_transactions")).agg(F.max("received_at")).first()[0]
+
+
 def read_enriched(spark: SparkSession, zones: Zones) -> DataFrame:
     """The enriched table of a refreshed zone tree, in its declared column order."""
-    df = spark.read.parquet(location(zones, "silver_transactions"))
+    df = read_deliveries(spark, location(zones, "silver_transactions"))
     names = schemas.column_names(schemas.ENRICHED_DDL)
     return df.select(*names, *[c for c in df.columns if c not in names])

@@ -55,6 +55,8 @@ def export_csv(spark: SparkSession, aggregated_dir: str, export_dir: str) -> Dat
             .option("header", True)
             .option("escape", '"')
             .option("encoding", "UTF-8")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(f"{export_dir.rstrip('/')}/{name}")
         )
         rows.append((name, int(obs.get["n"])))

@@ -38,6 +38,22 @@ def read_table(spark: SparkSession, zone_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(zone_dir, name))
 
 
+def landed_as_found(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
+    """A landing table with the columns and types that its files really have."""
+    return spark.read.parquet(table_path(landing_dir, name))
+
+
+# The enriched till lines are a table of deliveries: one from the last refresh, and one for
+# each batch of lines that a stream has added since.
+DELIVERY = "delivery"
+REFRESHED = f"{DELIVERY}=refresh"
+
+
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a table of deliveries, without the delivery's name."""
+    return spark.read.parquet(path).drop(DELIVERY)
+
+
 def landing_tables(spark: SparkSession, landing_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(stores, products, pos_transactions) as landed."""
     return (

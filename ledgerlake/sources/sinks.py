@@ -1,7 +1,7 @@
 """Writers for zone tables.
 
-Every table is written with Spark's overwrite mode, so an earlier version is fully
-replaced and never appended to. Metrics are gathered with an ``Observation`` on the
+Every table is written in full to a new folder, which takes the earlier version's place
+only when it is finished; a failed write leaves the earlier version as it was. Metrics are gathered with an ``Observation`` on the
 write itself (placed after any sort, right before the sink), so counting a table
 never costs a second scan. After the write commits, a one-row completion marker
 (``_ledger.json``, hidden from Parquet readers by its underscore) records the metrics
@@ -33,7 +33,7 @@ class WriteResult:
 
 
 def _writer(df: DataFrame, codec: str, level: int | None, partition_by: list[str] | None):
-    w = df.write.mode("overwrite").option("compression", codec)
+    w = df.write.option("compression", codec)
     if level is not None:
         if codec == "zstd":
             w = w.option("parquet.compression.codec.zstd.level", str(level))
@@ -51,14 +51,22 @@ def write_parquet(
     level: int | None = DEFAULT_LEVEL,
     partition_by: list[str] | None = None,
     measures: dict[str, Column] | None = None,
+    subfolder: str = "",
 ) -> WriteResult:
-    """Overwrite ``path`` with ``df`` as Parquet; return the row count and any
-    extra ``measures`` observed during the same pass."""
+    """Replace the table at ``path`` with ``df`` as Parquet; return the row count and any
+    extra ``measures`` observed during the same pass. ``subfolder`` is the part of the new
+    table that the rows go to (``column=value``)."""
     obs = Observation(f"write-{uuid.uuid4().hex}")
     exprs = [F.count(F.lit(1)).alias("num_rows")]
     exprs += [c.alias(name) for name, c in (measures or {}).items()]
     observed = df.observe(obs, *exprs)
-    _writer(observed, codec, level, partition_by).parquet(path)
+    spark, staged = df.sparkSession, storage.staging_path(path)
+    try:
+        _writer(observed, codec, level, partition_by).parquet(f"{staged}/{subfolder}".rstrip("/"))
+    except BaseException:
+        storage.discard(spark, staged)
+        raise
+    storage.put_in_place(spark, staged, path)
     metrics = dict(obs.get)
     return WriteResult(path, int(metrics.pop("num_rows")), metrics)
 

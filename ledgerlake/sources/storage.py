@@ -1,11 +1,13 @@
-"""Small-file operations on any Hadoop-compatible file system (local, HDFS, S3, ...).
+"""File operations on any Hadoop-compatible file system (local, HDFS, S3, ...).
 
-Used only for the tiny completion markers next to zone tables; table data always
-goes through Spark's readers and writers.
+Used for the tiny completion markers of zone tables and to put a finished table in the
+place of its earlier version; table data always goes through Spark's readers and writers.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,47 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+# Tables that this process put in place; only these are deleted when they are replaced.
+_placed: set[str] = set()
+
+
+def staging_path(path: str) -> str:
+    """A new hidden folder beside ``path`` for writing its next version."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/_next/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def put_in_place(spark: SparkSession, staged: str, path: str) -> None:
+    """Make the finished folder ``staged`` the table at ``path``.
+
+    The earlier version moves to the hidden folder ``_replaced`` beside it. It stays there
+    for readers that still use it and for going back, unless this process wrote it too.
+    """
+    path = path.rstrip("/")
+    fs, target = _fs_and_path(spark, path)
+    parent, _, name = path.rpartition("/")
+    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    old = make(f"{parent}/_replaced/{name}-{uuid.uuid4().hex[:12]}")
+    had = fs.exists(target)
+    if had:
+        fs.mkdirs(old.getParent())
+        if not fs.rename(target, old):
+            raise OSError(f"cannot move {path} aside")
+    if not fs.rename(make(staged), target):
+        if had:
+            fs.rename(old, target)
+        raise OSError(f"cannot put {staged} in place of {path}")
+    if had and path in _placed:
+        fs.delete(old, True)
+    _placed.add(path)
+
+
+def discard(spark: SparkSession, staged: str) -> None:
+    """Delete a folder from ``staging_path`` whose write failed."""
+    fs, path = _fs_and_path(spark, staged)
+    fs.delete(path, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small UTF-8 file."""
     fs, hpath = _fs_and_path(spark, path)

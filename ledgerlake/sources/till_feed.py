@@ -31,18 +31,29 @@ PARSED_COLUMNS = ["file_name", "line_no", *FIELDS]
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-# A comma that is followed by an even number of double quotes up to the end of the
-# line lies outside any quoted field.
-SPLIT_PATTERN = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-INTEGER = r"^[+-]?[0-9]+$"
-DECIMAL_WITH_POINT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# \z is the very end of a text; $ would also match before a line end there.
+INTEGER = r"^[+-]?[0-9]+\z"
+DECIMAL_WITH_POINT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
+
+def split_fields(line: Column) -> Column:
+    """The fields of a line: split at commas with an even number of double quotes after them.
+
+    The line is cut at its quotes, and only every other part, counted from the end, lies
+    outside quoted fields. A line feed marks the cuts, as no line can hold one.
+    """
+    parts = F.split(line, '"', -1)
+    outside = F.transform(
+        parts, lambda part, i: F.when((F.size(parts) - i) % 2 == 1, F.translate(part, ",", "\n")).otherwise(part)
+    )
+    return F.split(F.array_join(outside, '"'), "\n", -1)
 
 
 def _unquote(field: Column) -> Column:
     """A field without its surrounding quotes, doubled quotes made single."""
-    quoted = field.rlike('^".*"$')
-    inner = F.regexp_replace(F.regexp_extract(field, '^"(.*)"$', 1), '""', '"')
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).otherwise(field)
 
 
@@ -53,9 +64,9 @@ def _empty_to_null(c: Column) -> Column:
 def classify(feed: DataFrame) -> DataFrame:
     """Every non-skipped feed line with its parsed fields and a null ``reason``
     when it parses, or the first failing reason when it does not."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     kept = feed.where((F.col("line_no") != 1) & (text != ""))
-    fields = F.split(text, SPLIT_PATTERN, -1)
+    fields = split_fields(text)
     raw = {name: _unquote(F.try_element_at(fields, F.lit(i + 1))) for i, name in enumerate(FIELDS)}
     s = {name: _empty_to_null(c) for name, c in raw.items()}
 
@@ -116,11 +127,14 @@ def quarantined_lines(classified: DataFrame) -> DataFrame:
 def ingest_feed(feed: DataFrame, raw_dir: str, codec: str = sinks.DEFAULT_CODEC) -> DataFrame:
     """Write parsed lines and quarantined lines as two raw-zone tables and report
     (table_name, num_rows) for each."""
-    classified = classify(feed)
-    parsed = sinks.write_parquet(parsed_lines(classified), table_path(raw_dir, "pos_feed_parsed"), codec, None)
-    rejected = sinks.write_parquet(
-        quarantined_lines(classified), table_path(raw_dir, "pos_feed_quarantine"), codec, None
-    )
+    classified = classify(feed).persist()  # parsed once for both tables
+    try:
+        parsed = sinks.write_parquet(parsed_lines(classified), table_path(raw_dir, "pos_feed_parsed"), codec, None)
+        rejected = sinks.write_parquet(
+            quarantined_lines(classified), table_path(raw_dir, "pos_feed_quarantine"), codec, None
+        )
+    finally:
+        classified.unpersist()
     spark = feed.sparkSession
     return spark.createDataFrame(
         [("pos_feed_parsed", parsed.num_rows), ("pos_feed_quarantine", rejected.num_rows)],

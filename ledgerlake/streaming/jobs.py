@@ -1,8 +1,8 @@
 """Structured Streaming jobs over landing folders that receive new files.
 
-* ``start_incremental_silver``: enriches newly landed till lines and appends them
-  to the enriched table. The file sink's commit log and the checkpoint make every
-  line land exactly once across restarts.
+* ``start_incremental_silver``: enriches newly landed till lines and adds them to the
+  enriched table, also one that a refresh wrote. Each micro-batch is a delivery of its
+  own, named by the checkpoint and the batch, so a replayed batch replaces itself.
 * ``start_daily_sales``: keeps daily sales current, however late a line arrives.
   The streaming state holds one row per (date, category), a size set by the
   calendar and the category list rather than by the number of lines, so no
@@ -18,6 +18,9 @@ checkpoint, so a file is never processed twice, also after a restart.
 
 from __future__ import annotations
 
+import hashlib
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +28,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlake import schemas
 from ledgerlake.functions.money import cents_to_amount, mean_from_cents, sum_cents
 from ledgerlake.operators import silver
-from ledgerlake.sources import till_feed
+from ledgerlake.sources import sinks, till_feed
+from ledgerlake.sources.landing import DELIVERY
 
 DAILY_COLUMNS = [
     "year",
@@ -59,19 +63,24 @@ def start_incremental_silver(
     available_now: bool = True,
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
+    received_after: datetime | None = None,
 ) -> StreamingQuery:
     """Append enriched lines for every till-line file landing in ``transactions_dir``.
 
-    The cleaned masters are static during the run and joined per micro-batch
-    (broadcast when within the bound)."""
+    To go on after a refresh, ``received_after`` is when its last line arrived
+    (``refresh.received_until``); lines that arrived by then are passed over. The cleaned
+    masters are static during the run and joined per micro-batch (broadcast when within
+    the bound). Read the table with ``read_deliveries``."""
     lines = _stream(spark, transactions_dir, schemas.TRANSACTIONS_DDL, max_files_per_trigger)
+    if received_after is not None:
+        lines = lines.where(F.col("received_at") > F.lit(received_after).cast("timestamp_ntz"))
     enriched = silver.enrich_transactions(lines, stores_clean, products_clean)
-    writer = (
-        enriched.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .option("path", out_path)
-    )
+    stream = hashlib.sha256(checkpoint_dir.rstrip("/").encode()).hexdigest()[:12]
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_path}/{DELIVERY}=stream-{stream}-{batch_id}")
+
+    writer = enriched.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(deliver)
     return _trigger(writer, available_now, interval).start()
 
 
@@ -115,7 +124,7 @@ def start_daily_sales(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        daily_from_state(batch).coalesce(1).write.mode("overwrite").parquet(out_path)
+        sinks.write_parquet(daily_from_state(batch).coalesce(1), out_path)
 
     writer = state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
     return _trigger(writer, available_now, interval).start()

@@ -85,3 +85,12 @@ def test_landing_timestamps_keep_their_wall_clock(spark, tmp_path):
     df = read_landing(spark, str(folder), "pos_transactions")
     assert df.columns[-1] == "till_no" and df.schema["transaction_datetime"].dataType.simpleString() == "timestamp_ntz"
     assert sorted(r["transaction_datetime"] for r in df.collect()) == when
+
+
+def test_a_week_that_a_year_lacks_holds_no_days(spark):
+    days = spark.sql("SELECT explode(sequence(DATE'2019-12-01', DATE'2026-01-31')) AS date")
+    found = {
+        (year, week): [r["date"].isocalendar()[:2] for r in days.where(dd.in_iso_week("date", year, week)).collect()]
+        for year, week in ((2021, 53), (2020, 53), (2025, 1))
+    }
+    assert found == {(2021, 53): [], (2020, 53): [(2020, 53)] * 7, (2025, 1): [(2025, 1)] * 7}

@@ -8,8 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import gold
-from ledgerlake.plans import refresh
+from ledgerlake.operators import gold, quality
+from ledgerlake.plans import jobs, refresh
 from ledgerlake.plans.common import enriched_from_landing
 from ledgerlake.sources import exports, sinks
 from ledgerlake.sources.landing import read_landing
@@ -132,3 +132,30 @@ def test_refresh_of_a_landing_zone_without_till_lines(spark, sf0001, tmp_path):
     for name in gold.GOLD_SPECS:
         assert metrics[name]["num_rows"] == 0
     assert metrics["sales_yearly"]["total_sales"] == 0.0
+
+
+@pytest.mark.parametrize("change", ["missing", "mistyped"])
+def test_a_refresh_stops_at_a_wrong_landing_column(spark, sf0001, tmp_path, change):
+    landing, zones = str(tmp_path / "landing"), str(tmp_path / "zones")
+    for name in ("stores", "products", "pos_transactions"):
+        table = read_landing(spark, sf0001, name)
+        if name == "products":
+            table = table.drop("vat_rate") if change == "missing" else table.withColumn("vat_rate", F.lit("x"))
+        table.write.parquet(f"{landing}/{name}.parquet")
+    with pytest.raises(quality.LandingSchemaError):
+        refresh.full_refresh(spark, landing, zones, gold_tables=["sales_yearly"])
+    assert not os.path.exists(zones)
+
+
+def test_a_refresh_of_one_table_builds_one_grain(spark, sf0001, tmp_path):
+    zones = refresh.Zones(str(tmp_path / "zones"))
+    refresh.full_refresh(spark, sf0001, zones.root, gold_tables=["sales_daily"])
+    grains = [f for f in os.listdir(refresh.location(zones, "sales_base_state")) if f.startswith("grain=")]
+    assert grains == [f"grain={gold.GOLD_SPECS['sales_daily'].grain}"]
+
+
+def test_current_state_is_kept_by_merging(spark, sf0001, tmp_path):
+    lines, path = read_landing(spark, sf0001, "pos_transactions"), str(tmp_path / "current.parquet")
+    for part in ("received_at < '2023-01-01'", "received_at >= '2023-01-01'", "received_at >= '2023-01-01'"):
+        jobs.merge_into_current(spark, lines.where(part), path)
+    assert_same_rows(_rows(spark, path), quality.latest_per_transaction(lines).collect())

@@ -64,3 +64,22 @@ def test_loader_raises_on_unreadable_table(spark, tmp_path):
         f.write(b"this is not parquet")  # made-up broken file for the test
     with pytest.raises(Exception):
         exports.load_or_empty(spark, agg, "sales_daily").collect()
+
+
+def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, tmp_path):
+    path = table_path(str(tmp_path), "sales_daily")
+    sinks.write_parquet(spark.range(5), path)
+    with pytest.raises(Exception):
+        sinks.write_parquet(spark.range(9).selectExpr("IF(id < 8, id, raise_error('stopped')) AS id"), path)
+    assert spark.read.parquet(path).count() == 5
+    assert sinks.write_parquet(spark.range(7), path).num_rows == 7
+    assert spark.read.parquet(path).count() == 7
+
+
+def test_csv_keeps_blanks_at_the_ends(spark, tmp_path):
+    agg, out = str(tmp_path / "aggregated"), str(tmp_path / "csv")
+    rows = {"sales_by_region": [(" Hügelland ", 1.0, 1, 1.0, 1)], "top_categories": [], "sales_daily": []}
+    for name, values in rows.items():
+        spark.createDataFrame(values, gold.gold_schema_ddl(name)).write.parquet(table_path(agg, name))
+    exports.export_csv(spark, agg, out)
+    assert exports.read_export(spark, out, "sales_by_region").first()["region"] == " Hügelland "

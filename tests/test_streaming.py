@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import gold, silver
+from ledgerlake.plans import refresh
 from ledgerlake.sources import till_feed
-from ledgerlake.sources.landing import read_landing
+from ledgerlake.sources.landing import read_deliveries, read_landing
 from ledgerlake.streaming import jobs
 
 from .conftest import assert_same_rows
@@ -45,7 +46,7 @@ def test_incremental_silver_and_daily_sales_survive_a_restart(spark, sf0001, mas
         spark, landing, stores, products, str(tmp_path / "enriched"), str(tmp_path / "ck1")
     ).awaitTermination()
     batch = silver.enrich_transactions(tx, stores, products)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "enriched")).select(*batch.columns).collect(), batch.collect())
+    assert_same_rows(read_deliveries(spark, str(tmp_path / "enriched")).select(*batch.columns).collect(), batch.collect())
     daily = gold.aggregate_lines(batch, "sales_daily")
     got = spark.read.parquet(str(tmp_path / "daily")).select(*jobs.DAILY_COLUMNS)
     assert_same_rows(got.collect(), daily.collect())
@@ -66,3 +67,26 @@ def test_feed_ingest_processes_each_file_once(spark, sf0001, tmp_path):
     rejected = jobs.read_feed_output(spark, str(tmp_path / "out"), "pos_feed_quarantine")
     assert_same_rows(parsed.collect(), till_feed.parsed_lines(classified).collect())
     assert_same_rows(rejected.collect(), till_feed.quarantined_lines(classified).collect())
+
+
+def test_a_stream_goes_on_after_a_refresh(spark, sf0001, tmp_path):
+    landing = str(tmp_path / "landing")
+    for name in ("stores", "products"):
+        read_landing(spark, sf0001, name).write.parquet(f"{landing}/{name}.parquet")
+    lines = read_landing(spark, sf0001, "pos_transactions")
+    waves = _two_waves(lines, f"{landing}/pos_transactions.parquet", "received_at", "2024-06-30 00:00:00")
+    zones = refresh.Zones(str(tmp_path / "zones"))
+    waves[0]()
+    refresh.full_refresh(spark, landing, zones.root, gold_tables=["sales_daily"])
+    table = refresh.location(zones, "silver_transactions")
+    before = read_deliveries(spark, table).count()
+    until = refresh.received_until(spark, zones)
+    masters = [spark.read.parquet(refresh.location(zones, n)) for n in ("silver_stores", "silver_products")]
+    waves[1]()
+    for _ in range(2):
+        jobs.start_incremental_silver(
+            spark, f"{landing}/pos_transactions.parquet", *masters, table, str(tmp_path / "ck"), received_after=until
+        ).awaitTermination()
+    expected = silver.enrich_transactions(lines, *masters)
+    assert 0 < before < expected.count()
+    assert_same_rows(refresh.read_enriched(spark, zones).select(*expected.columns).collect(), expected.collect())

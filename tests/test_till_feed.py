@@ -107,3 +107,12 @@ def test_odd_lines(spark):
     assert c[10]["reason"] == "quantity"
     assert c[11]["reason"] == "field_count"
     assert c[12]["reason"] == "transaction_datetime"
+
+
+def test_carriage_returns_and_very_many_quotes(spark):
+    record = "1,2,3,2024-01-02 10:00:00,1,0.0,Bar"
+    lines = ["header", "\r\r", record + "\r\r", record + "\r", '"a",' * 20_000, '1,2,3,2024-01-02 10:00:00,1,0.0,"Bar, ""x"""']
+    feed = spark.createDataFrame([("f", i + 1, line) for i, line in enumerate(lines)], "file_name string, line_no long, line string")
+    found = {r.line_no: (r.reason, r.payment_method) for r in till_feed.classify(feed).collect()}
+    assert found[2][0] == found[5][0] == "field_count"
+    assert found[3] == (None, "Bar\r") and found[4] == (None, "Bar") and found[6] == (None, 'Bar, "x"')
