@@ -6,6 +6,7 @@ Commands:
   query NAME LANDING [--out PATH]          run one named query; show it or write it
   list                                     list the named queries
   generate OUT --stores N --products N --lines N --start D --end D [--seed S]
+           [--growth G] [--peak M] [--quantity Q] [--no-seasons] [--no-holidays]
                                            write a stand-in landing zone
 """
 
@@ -16,6 +17,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from ledgerlake.operators import standin, traffic
 from ledgerlake.session import build_session
 
 
@@ -40,6 +42,11 @@ def _parser() -> argparse.ArgumentParser:
     g.add_argument("--start", type=dt.date.fromisoformat, required=True)
     g.add_argument("--end", type=dt.date.fromisoformat, required=True)
     g.add_argument("--seed", type=int, default=42)
+    g.add_argument("--growth", type=float, default=traffic.DEFAULT_GROWTH, help="yearly growth of the number of lines")
+    g.add_argument("--peak", type=float, default=1.0, help="weight of opening hours against holidays")
+    g.add_argument("--quantity", type=float, default=standin.QUANTITY_MEAN, help="mean quantity of a line")
+    g.add_argument("--no-seasons", action="store_true", help="the same traffic in all months")
+    g.add_argument("--no-holidays", action="store_true", help="holidays are as busy as other days")
     g.add_argument("--reference-landing", default=None, help="take regions, categories and brand from this landing folder")
     return p
 
@@ -63,7 +70,7 @@ def main(argv: list[str] | None = None) -> None:
         else:
             df.show(50, truncate=False)
     elif args.command == "generate":
-        from ledgerlake.operators import silver, standin
+        from ledgerlake.operators import silver
         from ledgerlake.sources.landing import read_landing
 
         if args.reference_landing:
@@ -72,10 +79,12 @@ def main(argv: list[str] | None = None) -> None:
             regions = standin.default_regions(stores)
             bands = standin.default_category_bands(silver.clean_products(products))
             brand = standin.default_own_brand(products)
+            sizes = standin.default_pack_sizes(products)
         else:
             regions = [f"Region {i}" for i in range(1, 17)]
             bands = [("Sortiment", 0.49, 9.99, 0.19)]
             brand = "Eigenmarke"
+            sizes = standin.default_pack_sizes()
         generation.generate_landing_zone(
             spark,
             args.out,
@@ -89,6 +98,12 @@ def main(argv: list[str] | None = None) -> None:
             bands,
             brand,
             args.end,
+            growth=args.growth,
+            seasonality=not args.no_seasons,
+            holidays=not args.no_holidays,
+            peak_multiplier=args.peak,
+            mean_quantity=args.quantity,
+            pack_sizes=sizes,
         ).orderBy(F.col("table_name")).show(truncate=False)
 
 

@@ -29,8 +29,8 @@ OPENING_DAYS_BACK = (365, 3650)
 STREET_NAMES = ["Hauptstraße", "Bahnhofstraße", "Marktplatz", "Gartenweg", "Lindenallee", "Schulstraße"]
 PLACE_STEMS = ["Nord", "Süd", "Ost", "West", "Berg", "Tal", "Feld", "Wald"]
 PLACE_ENDINGS = ["dorf", "hausen", "stadt", "heim", "ingen", "feld"]
-# Pack size labels of stand-in products, equally likely.
-UNIT_SIZES = ["250g", "500g", "1kg", "1L", "500ml", "100g"]
+# Stand-in products come in this many pack sizes, equally likely.
+PACK_SIZES = 6
 OWN_BRAND_SHARE = 0.3
 ACTIVE_SHARE = 0.95
 # Discount fractions of stand-in till lines with their probabilities.
@@ -100,12 +100,22 @@ def default_own_brand(products: DataFrame) -> str:
     return row["b"] if row and row["b"] else "Eigenmarke"
 
 
+def default_pack_sizes(products: DataFrame | None = None) -> list[str]:
+    """The most common pack size labels of a product master, made up to six."""
+    found = []
+    if products is not None:
+        sizes = products.where(F.col("unit_size").isNotNull()).groupBy("unit_size").count()
+        found = [r["unit_size"] for r in sizes.orderBy(F.desc("count"), "unit_size").limit(PACK_SIZES).collect()]
+    return found + [f"Packung {i}" for i in range(len(found) + 1, PACK_SIZES + 1)]
+
+
 def build_products(
     spark: SparkSession,
     n: int,
     seed: int,
     categories: list[tuple[str, float, float, float]],
     own_brand: str,
+    pack_sizes: list[str] | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
     """``n`` stand-in products, ids 1..n: uniform category, price uniform in the
@@ -125,14 +135,14 @@ def build_products(
     return ids.select(
         "product_id",
         ean13_for_id("product_id").alias("ean"),
-        F.concat(word, F.lit(" "), F.split(cat, " ").getItem(0)).alias("product_name"),
+        F.concat(word, F.lit(" Sorte "), uniform_int(seed, "sort", 1, 99, "product_id")).alias("product_name"),
         cat.alias("category"),
         F.concat(cat, F.lit(" - "), word).alias("subcategory"),
         F.when(own, F.lit(own_brand))
         .otherwise(F.concat(F.lit("Marke "), uniform_int(seed, "maker", 1, 500, "product_id").cast("string")))
         .alias("brand"),
         price.alias("unit_price"),
-        pick(UNIT_SIZES, uniform(seed, "size", "product_id")).alias("unit_size"),
+        pick(pack_sizes or default_pack_sizes(), uniform(seed, "size", "product_id")).alias("unit_size"),
         vat.alias("vat_rate"),
         (uniform(seed, "active", "product_id") < ACTIVE_SHARE).alias("is_active"),
     )
@@ -177,13 +187,16 @@ def build_transactions(
     growth: float = traffic.DEFAULT_GROWTH,
     holidays: bool = True,
     seasonality: bool = True,
+    peak_multiplier: float = 1.0,
+    mean_quantity: float = QUANTITY_MEAN,
 ) -> DataFrame:
     """``n`` stand-in till lines, transaction_id 1..n, over the given stores,
     products and dates: yearly counts from the growth quotas, times drawn from the
-    hourly traffic weights, uniform store and product, Poisson quantities clipped to
-    1..10, and the discount and payment mixes."""
+    hourly traffic weights, uniform store and product, Poisson quantities around
+    ``mean_quantity`` clipped to 1..10, and the discount and payment mixes.
+    ``peak_multiplier`` raises normal opening hours over holidays."""
     calendar = traffic.hourly_calendar(spark, start, end)
-    weights = traffic.traffic_weights(calendar, holidays, seasonality)
+    weights = traffic.traffic_weights(calendar, holidays, seasonality, peak_multiplier)
     quotas = traffic.growth_allocation(spark, n, start.year, end.year, growth)
     times = traffic.weighted_sample(spark, weights, quotas, seed).select(
         F.col("draw_id").alias("transaction_id"), F.col("drawn_at").alias("transaction_datetime")
@@ -200,7 +213,7 @@ def build_transactions(
     lines = lines.join(broadcast_if_small(products.withColumnRenamed("idx", "_p"), n_products), "_p")
     quantity = choose(
         uniform(seed, "quantity", "transaction_id"),
-        traffic.poisson_clipped_outcomes(QUANTITY_MEAN, *QUANTITY_RANGE),
+        traffic.poisson_clipped_outcomes(mean_quantity, *QUANTITY_RANGE),
     )
     return lines.select(
         "transaction_id",

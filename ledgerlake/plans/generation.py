@@ -82,7 +82,8 @@ def build_stores(spark: SparkSession, landing_dir: str) -> DataFrame:
 def build_products(spark: SparkSession, landing_dir: str) -> DataFrame:
     """As many stand-in products as the product master has, priced per category."""
     n, bands, own_brand = _product_defaults(spark, landing_dir)
-    return standin.build_products(spark, n, DEFAULT_SEED, bands, own_brand)
+    sizes = standin.default_pack_sizes(landing(spark, landing_dir, "products"))
+    return standin.build_products(spark, n, DEFAULT_SEED, bands, own_brand, sizes)
 
 
 def build_transactions(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -118,6 +119,9 @@ def generate_landing_zone(
     growth: float = traffic.DEFAULT_GROWTH,
     seasonality: bool = True,
     holidays: bool = True,
+    peak_multiplier: float = 1.0,
+    mean_quantity: float = standin.QUANTITY_MEAN,
+    pack_sizes: list[str] | None = None,
     codec: str = sinks.DEFAULT_CODEC,
     level: int | None = sinks.DEFAULT_LEVEL,
 ) -> DataFrame:
@@ -127,13 +131,24 @@ def generate_landing_zone(
     stores = standin.build_stores(spark, n_stores, seed, regions, reference_date)
     res = sinks.write_parquet(stores, table_path(out_dir, "stores"), codec, level)
     written.append(("stores", res.num_rows))
-    products = standin.build_products(spark, n_products, seed, categories, own_brand)
+    products = standin.build_products(spark, n_products, seed, categories, own_brand, pack_sizes)
     res = sinks.write_parquet(products, table_path(out_dir, "products"), codec, level)
     written.append(("products", res.num_rows))
     store_ids = spark.read.parquet(table_path(out_dir, "stores")).select("store_id")
     product_ids = spark.read.parquet(table_path(out_dir, "products")).select("product_id")
     lines = standin.build_transactions(
-        spark, n_lines, seed, store_ids, product_ids, start, end, growth, holidays, seasonality
+        spark,
+        n_lines,
+        seed,
+        store_ids,
+        product_ids,
+        start,
+        end,
+        growth,
+        holidays,
+        seasonality,
+        peak_multiplier,
+        mean_quantity,
     )
     res = sinks.write_parquet(
         standin.with_arrival_times(lines, seed), table_path(out_dir, "pos_transactions"), codec, level
@@ -161,4 +176,5 @@ def generate_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
         bands,
         own_brand,
         ref,
+        pack_sizes=standin.default_pack_sizes(landing(spark, landing_dir, "products")),
     )

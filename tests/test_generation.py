@@ -143,3 +143,18 @@ def test_generate_landing_writes_requested_sizes(spark, sf0001, tmp_path):
     assert {r["table_name"]: r["num_rows"] for r in counts} == {"stores": 12, "products": 60, "pos_transactions": 3000}
     tx = spark.read.parquet(f"{out}/pos_transactions.parquet")
     assert tx.where(F.col("received_at") <= F.col("transaction_datetime")).count() == 0
+
+
+def test_mean_quantity_and_peak_steer_the_draws(spark):
+    ids = spark.range(1, 4)
+    stores, products = ids.withColumnRenamed("id", "store_id"), ids.withColumnRenamed("id", "product_id")
+    days = dt.date(2024, 1, 1), dt.date(2024, 12, 31)
+
+    def drawn(**settings):
+        lines = standin.build_transactions(spark, 20_000, 3, stores, products, *days, **settings)
+        quiet = F.to_date("transaction_datetime") == dt.date(2024, 10, 3)  # a public holiday
+        return lines.agg(F.avg("quantity"), F.count_if(quiet)).first()
+
+    few, many = drawn(mean_quantity=1.5), drawn(mean_quantity=5.0, peak_multiplier=4.0)
+    assert few[0] < 2.0 and 4.7 < many[0] < 5.3
+    assert many[1] < few[1]
