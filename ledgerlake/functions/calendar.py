@@ -36,11 +36,6 @@ def year_month(c: Column | str) -> Column:
     return F.date_format(_col(c), "yyyy-MM")
 
 
-def iso_week_monday(year: int, week: int) -> dt.date:
-    """Monday of ISO week ``week`` of ISO year ``year``."""
-    return dt.date.fromisocalendar(year, week, 1)
-
-
 # Discount bands, first match wins: exactly 0, then upper bounds; anything else,
 # null included, is the top band.
 DISCOUNT_BANDS = [

@@ -44,8 +44,3 @@ def exact_sum(c: Column | str) -> Column:
 def mean_from_cents(cents: Column | str, count: Column | str) -> Column:
     """Mean amount from a cent total and a count; null when the count is 0."""
     return F.try_divide(cents_to_amount(cents), _col(count).cast("double"))
-
-
-def scaled_sum(c: Column | str, scale: int = 1_000_000) -> Column:
-    """Aggregate: order-independent sum of an unrounded amount, exact at ``1/scale``."""
-    return F.sum(F.rint(_col(c) * scale).cast("bigint")).cast("double") / scale

@@ -215,17 +215,3 @@ def week_categories(
     sales_daily_by_category: DataFrame, year: Value = None, week: Value = None, n: int = TOP_CATEGORIES
 ) -> DataFrame:
     return _top(week_rows(sales_daily_by_category, year, week), "category", n)
-
-
-def latest_year(sales_yearly: DataFrame) -> Column:
-    """The dashboard's default year: the latest one, as a scalar subquery."""
-    return sales_yearly.select(F.max("year")).scalar()
-
-
-def latest_month(sales_monthly: DataFrame, year: Value) -> Column:
-    return sales_monthly.where(F.col("year") == _lit(year)).select(F.max("month")).scalar()
-
-
-def latest_week(sales_weekly: DataFrame, year: Value) -> Column:
-    return sales_weekly.where(F.col("iso_year") == _lit(year)).select(F.max("iso_week")).scalar()
-

@@ -8,10 +8,13 @@ the latest year, and within it the latest month or week.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.operators import drilldown as dd
 from ledgerlake.operators import gold, report
 from ledgerlake.plans.common import enriched_from_landing
+from ledgerlake.session import new_work_dir
+from ledgerlake.sources.landing import table_path
 
 
 def _gold(enriched: DataFrame, name: str) -> DataFrame:
@@ -72,20 +75,39 @@ def report_discounts(spark: SparkSession, landing_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dashboard
 
 
+def small_table(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
+    """An aggregate table, written once: choosing the period and answering the query then
+    both read the small table, and the till lines are read a single time."""
+    path = table_path(new_work_dir(spark, "dashboard"), name)
+    _gold(enriched_from_landing(spark, landing_dir), name).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def latest_period(table: DataFrame, part: str) -> tuple[int, int]:
+    """The latest year of a table and its latest month or ISO week; zeros if it is empty."""
+    if "date" in table.columns:
+        year, value = F.year("date"), F.month("date") if part == "month" else F.weekofyear("date")
+    else:
+        year, value = F.col("year"), F.col("month") if part == "month" else F.lit(0)
+    row = table.agg(F.max(F.struct(year.alias("year"), value.alias("part"))).alias("latest")).first()
+    return (row["latest"]["year"], row["latest"]["part"]) if row["latest"] else (0, 0)
+
+
+def _latest_year(table: DataFrame, column: str = "year") -> int:
+    return table.agg(F.max(column)).first()[0] or 0
+
+
 def kpi_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """KPI tiles for the latest year, read from the yearly table."""
-    e = enriched_from_landing(spark, landing_dir)
-    yearly = _gold(e, "sales_yearly")
-    return dd.kpi_summary(yearly, dd.Period("year", dd.latest_year(yearly)))
+    yearly = small_table(spark, landing_dir, "sales_yearly")
+    return dd.kpi_summary(yearly, dd.Period("year", _latest_year(yearly)))
 
 
 def kpi_summary_true_period(spark: SparkSession, landing_dir: str) -> DataFrame:
     """KPI tiles for the latest ISO week of the latest year, read from the daily table."""
-    e = enriched_from_landing(spark, landing_dir)
-    daily = _gold(e, "sales_daily")
-    weekly = _gold(e, "sales_weekly")
-    year = dd.latest_year(_gold(e, "sales_yearly"))
-    return dd.kpi_summary_true_period(daily, dd.Period("week", year, None, dd.latest_week(weekly, year)))
+    daily = small_table(spark, landing_dir, "sales_daily")
+    year, week = latest_period(daily, "week")
+    return dd.kpi_summary_true_period(daily, dd.Period("week", year, None, week))
 
 
 def available_years(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -96,16 +118,14 @@ def available_years(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def available_months(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Months of the latest year for the month selector."""
-    e = enriched_from_landing(spark, landing_dir)
-    year = dd.latest_year(_gold(e, "sales_yearly"))
-    return dd.available_months(_gold(e, "sales_monthly"), year)
+    monthly = small_table(spark, landing_dir, "sales_monthly")
+    return dd.available_months(monthly, _latest_year(monthly))
 
 
 def available_weeks(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Weeks of the latest year for the week selector."""
-    e = enriched_from_landing(spark, landing_dir)
-    year = dd.latest_year(_gold(e, "sales_yearly"))
-    return dd.available_weeks(_gold(e, "sales_weekly"), year)
+    weekly = small_table(spark, landing_dir, "sales_weekly")
+    return dd.available_weeks(weekly, _latest_year(weekly, "iso_year"))
 
 
 def overview_years(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -126,75 +146,55 @@ def overview_categories(spark: SparkSession, landing_dir: str) -> DataFrame:
     return dd.overview_categories(_gold(e, "top_categories"))
 
 
-def _latest_year(e: DataFrame):
-    return dd.latest_year(_gold(e, "sales_yearly"))
-
-
-def _latest_month(e: DataFrame):
-    year = _latest_year(e)
-    return year, dd.latest_month(_gold(e, "sales_monthly"), year)
-
-
-def _latest_week(e: DataFrame):
-    year = _latest_year(e)
-    return year, dd.latest_week(_gold(e, "sales_weekly"), year)
-
-
 def year_series(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Monthly sales of the latest year."""
-    e = enriched_from_landing(spark, landing_dir)
-    return dd.year_series(_gold(e, "sales_monthly"), _latest_year(e))
+    table = small_table(spark, landing_dir, "sales_monthly")
+    return dd.year_series(table, _latest_year(table))
 
 
 def year_regions(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Sales per region within the latest year."""
-    e = enriched_from_landing(spark, landing_dir)
-    return dd.year_regions(_gold(e, "sales_yearly_by_region"), _latest_year(e))
+    table = small_table(spark, landing_dir, "sales_yearly_by_region")
+    return dd.year_regions(table, _latest_year(table))
 
 
 def year_categories(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The ten best-selling categories within the latest year."""
-    e = enriched_from_landing(spark, landing_dir)
-    return dd.year_categories(
-        _gold(e, "sales_yearly_by_category"), _latest_year(e)
-    )
+    table = small_table(spark, landing_dir, "sales_yearly_by_category")
+    return dd.year_categories(table, _latest_year(table))
 
 
 def month_series(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Daily sales within the latest month."""
-    e = enriched_from_landing(spark, landing_dir)
-    return dd.month_series(_gold(e, "sales_daily"), *_latest_month(e))
+    table = small_table(spark, landing_dir, "sales_daily")
+    return dd.month_series(table, *latest_period(table, "month"))
 
 
 def month_regions(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Sales per region within the latest month."""
-    e = enriched_from_landing(spark, landing_dir)
-    return dd.month_regions(_gold(e, "sales_daily_by_region"), *_latest_month(e))
+    table = small_table(spark, landing_dir, "sales_daily_by_region")
+    return dd.month_regions(table, *latest_period(table, "month"))
 
 
 def month_categories(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The ten best-selling categories within the latest month."""
-    e = enriched_from_landing(spark, landing_dir)
-    return dd.month_categories(
-        _gold(e, "sales_daily_by_category"), *_latest_month(e)
-    )
+    table = small_table(spark, landing_dir, "sales_daily_by_category")
+    return dd.month_categories(table, *latest_period(table, "month"))
 
 
 def week_series(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Daily sales within the latest ISO week of the latest year."""
-    e = enriched_from_landing(spark, landing_dir)
-    return dd.week_series(_gold(e, "sales_daily"), *_latest_week(e))
+    table = small_table(spark, landing_dir, "sales_daily")
+    return dd.week_series(table, *latest_period(table, "week"))
 
 
 def week_regions(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Sales per region within the latest ISO week of the latest year."""
-    e = enriched_from_landing(spark, landing_dir)
-    return dd.week_regions(_gold(e, "sales_daily_by_region"), *_latest_week(e))
+    table = small_table(spark, landing_dir, "sales_daily_by_region")
+    return dd.week_regions(table, *latest_period(table, "week"))
 
 
 def week_categories(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The ten best-selling categories within the latest ISO week of the latest year."""
-    e = enriched_from_landing(spark, landing_dir)
-    return dd.week_categories(
-        _gold(e, "sales_daily_by_category"), *_latest_week(e)
-    )
+    table = small_table(spark, landing_dir, "sales_daily_by_category")
+    return dd.week_categories(table, *latest_period(table, "week"))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import calendar as cal
 from ledgerlake.operators import drilldown as dd
-from ledgerlake.operators import gold, silver
+from ledgerlake.operators import silver
 from ledgerlake.operators.joins import join_dimension
-from ledgerlake.plans import jobs
+from ledgerlake.plans import jobs, reports
 from ledgerlake.plans.common import enriched_from_landing, landing
 
 
@@ -98,10 +98,8 @@ def join_products(spark: SparkSession, landing_dir: str) -> DataFrame:
 def period_filter(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The daily table filtered by the dashboard's period rule for a week selection
     (latest year, its latest week, matched as a true ISO week on the date)."""
-    e = enriched_from_landing(spark, landing_dir)
-    daily = gold.aggregate_lines(e, "sales_daily")
-    year = dd.latest_year(gold.aggregate_lines(e, "sales_yearly"))
-    week = dd.latest_week(gold.aggregate_lines(e, "sales_weekly"), year)
+    daily = reports.small_table(spark, landing_dir, "sales_daily")
+    year, week = reports.latest_period(daily, "week")
     return dd.apply_period(daily, dd.Period("week", year, None, week))
 
 

@@ -25,7 +25,8 @@ def test_enrichment_broadcasts_both_masters_and_prunes_columns(spark, sf001):
 
 def test_week_filter_reaches_the_scan(spark, sf001):
     plan = _plan(reports.week_series(spark, sf001))
-    assert "date_add(make_date" in plan
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert len(scans) == 1 and "GreaterThanOrEqual(date," in scans[0] and "LessThanOrEqual(date," in scans[0]
 
 
 def test_no_python_udfs_in_query_plans(spark, sf001):
