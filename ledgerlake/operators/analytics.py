@@ -216,3 +216,129 @@ def late_lines_impact_daily(enriched: DataFrame, late_after_days: int = 1) -> Da
             F.col("_late_cents").cast("double") * 100, F.when(F.col("_cents") != 0, F.col("_cents").cast("double"))
         ).alias("late_share_pct"),
     )
+
+
+def sales_per_sqm_yearly(enriched: DataFrame, stores_clean: DataFrame) -> DataFrame:
+    """Sales per square metre of each store and year, and the store's rank in its region.
+
+    Stores are ranked within a region's few stores, never across all lines.
+    """
+    sales = enriched.groupBy("year", "store_id").agg(exact_sum("total_amount").alias("total_sales"))
+    size = F.when(F.col("store_size_sqm") > 0, F.col("store_size_sqm"))
+    rows = sales.join(stores_clean.select("store_id", "region", "store_size_sqm"), "store_id").withColumn(
+        "sales_per_sqm", F.col("total_sales") / size
+    )
+    best_first = Window.partitionBy("year", "region").orderBy(F.desc_nulls_last("sales_per_sqm"))
+    return rows.select(
+        "year",
+        "store_id",
+        "region",
+        "store_size_sqm",
+        "total_sales",
+        "sales_per_sqm",
+        F.when(F.col("sales_per_sqm").isNotNull(), F.rank().over(best_first)).alias("region_rank"),
+    )
+
+
+def category_price_mix(enriched: DataFrame, limits: tuple[int, int, int] = (2, 5, 10)) -> DataFrame:
+    """Units and sales per year, category and band of the gross unit price, with each
+    band's share of the category's sales in the year."""
+    low, middle, high = limits
+    price = F.col("price_incl_vat")
+    band = (
+        F.when(price < low, f"under {low}")
+        .when(price < middle, f"{low} to under {middle}")
+        .when(price < high, f"{middle} to under {high}")
+        .when(price >= high, f"{high} and over")
+        .otherwise("unknown")
+    )
+    rows = (
+        enriched.groupBy("year", "category", band.alias("price_band"))
+        .agg(
+            F.coalesce(F.sum("quantity"), F.lit(0).cast("bigint")).alias("total_units_sold"),
+            sum_cents("total_amount").alias("_cents"),
+        )
+        .withColumn("_all", F.sum("_cents").over(Window.partitionBy("year", "category")))
+    )
+    return rows.select(
+        "year",
+        "category",
+        "price_band",
+        "total_units_sold",
+        cents_to_amount("_cents").alias("total_sales"),
+        F.try_divide(F.col("_cents").cast("double"), F.col("_all").cast("double")).alias("sales_share"),
+    )
+
+
+def product_abc_classes(enriched: DataFrame) -> DataFrame:
+    """Class A, B or C of each product and year by the share of sales that better sellers
+    reach before it: A below 80%, B below 95%, else C.
+
+    Windows run over one row per product and year, which the assortment bounds.
+    """
+    products = enriched.groupBy("year", "product_id").agg(sum_cents("total_amount").alias("_cents"))
+    order = Window.partitionBy("year").orderBy(F.desc("_cents"), "product_id")
+    gain = F.greatest("_cents", F.lit(0).cast("bigint"))
+    rows = products.select(
+        "*",
+        F.row_number().over(order).alias("sales_rank"),
+        F.sum(gain).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("_reached"),
+        F.sum(gain).over(Window.partitionBy("year")).alias("_all"),
+    )
+    before = F.col("_reached") - gain
+    return rows.select(
+        "year",
+        "product_id",
+        cents_to_amount("_cents").alias("total_sales"),
+        "sales_rank",
+        F.try_divide(F.col("_reached").cast("double"), F.col("_all").cast("double")).alias("cumulative_share"),
+        F.when(before * 100 < F.col("_all") * 80, "A").when(before * 100 < F.col("_all") * 95, "B").otherwise("C").alias("abc_class"),
+    )
+
+
+def price_outlier_audit(products_clean: DataFrame, enriched: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Products priced at ``factor`` times their category's median or more, with the sales
+    they distort. Spellings of a category that differ in case or outer blanks count as one."""
+    group = F.lower(F.regexp_replace("category", r"^\s+|\s+\z", ""))
+    products = products_clean.select("product_id", "category", "unit_price", group.alias("_group"))
+    medians = products.groupBy("_group").agg(F.median("unit_price").alias("median_price"))
+    high = products.join(medians, products._group.eqNullSafe(medians._group)).where(
+        F.col("unit_price") >= factor * F.col("median_price")
+    )
+    sales = enriched.groupBy("product_id").agg(sum_cents("total_amount").alias("_cents"))
+    total = sales.select(F.sum("_cents")).scalar()
+    cents = F.coalesce("_cents", F.lit(0).cast("bigint"))
+    return high.join(sales, "product_id", "left").select(
+        "product_id",
+        "category",
+        "unit_price",
+        "median_price",
+        (F.col("unit_price") / F.col("median_price")).alias("price_ratio"),
+        cents_to_amount(cents).alias("total_sales"),
+        F.try_divide(cents.cast("double"), total.cast("double")).alias("sales_share"),
+    )
+
+
+def restated_sales_monthly(enriched: DataFrame) -> DataFrame:
+    """Monthly sales as reported, and with every transaction counted once by its latest
+    delivery. ``enriched`` holds all lines with ``is_current`` false, and the latest line of
+    each transaction once more with ``is_current`` true."""
+    current = F.col("is_current")
+    return (
+        enriched.groupBy("year", "month")
+        .agg(
+            sum_cents(F.when(~current, F.col("total_amount"))).alias("_reported"),
+            sum_cents(F.when(current, F.col("total_amount"))).alias("_restated"),
+            F.count_if(~current).alias("reported_lines"),
+            F.count_if(current).alias("restated_lines"),
+        )
+        .select(
+            "year",
+            "month",
+            cents_to_amount("_reported").alias("reported_sales"),
+            cents_to_amount("_restated").alias("restated_sales"),
+            cents_to_amount(F.col("_reported") - F.col("_restated")).alias("overstatement"),
+            "reported_lines",
+            "restated_lines",
+        )
+    )

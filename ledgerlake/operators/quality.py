@@ -163,11 +163,12 @@ def late_arrivals_by_store(transactions: DataFrame, late_after_days: int = 1) ->
     )
 
 
-def latest_per_transaction(transactions: DataFrame) -> DataFrame:
+def latest_per_transaction(transactions: DataFrame, ties: list[str] | None = None) -> DataFrame:
     """Current state: one row per non-null transaction_id, the one with the latest
-    received_at (exact copies collapse; equal arrival times keep the row whose
-    other columns sort last)."""
-    others = [c for c in transactions.columns if c not in ("transaction_id", "received_at")]
+    received_at (exact copies collapse; of equal arrival times the row remains whose
+    other columns sort last, those named in ``ties`` first)."""
+    ties = ties or []
+    others = ties + [c for c in transactions.columns if c not in ("transaction_id", "received_at", *ties)]
     picked = (
         transactions.where(F.col("transaction_id").isNotNull())
         .groupBy("transaction_id")

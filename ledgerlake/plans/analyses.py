@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.operators import analytics, gold, quality, silver
 from ledgerlake.plans.common import enriched_from_landing, landing
@@ -96,3 +97,41 @@ def store_quality_overview(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per region: stores, coordinate validity, repeated ids, openings after first sale."""
     stores, _, transactions = landing_tables(spark, landing_dir)
     return quality.store_quality_overview(stores, silver.clean_stores(stores), transactions)
+
+
+def sales_per_sqm_yearly(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Sales per square metre per store and year, ranked within the region."""
+    stores = silver.clean_stores(landing(spark, landing_dir, "stores"))
+    return analytics.sales_per_sqm_yearly(enriched_from_landing(spark, landing_dir), stores)
+
+
+def category_price_mix(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Units and sales per category, year and gross-price band."""
+    return analytics.category_price_mix(enriched_from_landing(spark, landing_dir))
+
+
+def product_abc_classes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each year's products in classes A, B and C by their part in sales."""
+    return analytics.product_abc_classes(enriched_from_landing(spark, landing_dir))
+
+
+def price_outlier_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Products whose price looks mistyped, and the sales they distort."""
+    products = silver.clean_products(landing(spark, landing_dir, "products"))
+    return analytics.price_outlier_audit(products, enriched_from_landing(spark, landing_dir))
+
+
+def restated_sales_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Monthly sales as reported and with each transaction counted once."""
+    stores, products, lines = landing_tables(spark, landing_dir)
+    latest = quality.latest_per_transaction(
+        lines, ["transaction_datetime", "store_id", "product_id", "quantity", "discount_percent"]
+    )
+    counted = [
+        silver.silver_from_landing(stores, products, part)
+        .select("year", "month", "total_amount")
+        .withColumn("is_current", F.lit(current))
+        for part, current in ((lines, False), (latest, True))
+    ]
+    # A month is reported if it has a line at all; each latest line is one of them.
+    return analytics.restated_sales_monthly(counted[0].union(counted[1]))

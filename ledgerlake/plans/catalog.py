@@ -79,6 +79,11 @@ PLANS: dict[str, Plan] = {
     "payment_method_mix": analyses.payment_method_mix,
     "late_lines_impact_daily": analyses.late_lines_impact_daily,
     "store_quality_overview": analyses.store_quality_overview,
+    "sales_per_sqm_yearly": analyses.sales_per_sqm_yearly,
+    "category_price_mix": analyses.category_price_mix,
+    "product_abc_classes": analyses.product_abc_classes,
+    "price_outlier_audit": analyses.price_outlier_audit,
+    "restated_sales_monthly": analyses.restated_sales_monthly,
     "bronze_stores": jobs.bronze_stores,
     "bronze_products": jobs.bronze_products,
     "bronze_transactions": jobs.bronze_transactions,
