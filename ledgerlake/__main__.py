@@ -2,6 +2,7 @@
 
 Commands:
   refresh LANDING ZONES [--tables T ...]   rebuild all zones, print per-table metrics
+  update LANDING ZONES --since TIME        add the till lines received from then on
   resume LANDING ZONES [--tables T ...]    finish a stopped refresh
   query NAME LANDING [--out PATH]          run one named query; show it or write it
   list                                     list the named queries
@@ -29,6 +30,10 @@ def _parser() -> argparse.ArgumentParser:
         c.add_argument("landing")
         c.add_argument("zones")
         c.add_argument("--tables", nargs="*", default=None)
+    u = sub.add_parser("update")
+    u.add_argument("landing")
+    u.add_argument("zones")
+    u.add_argument("--since", type=dt.datetime.fromisoformat, required=True)
     q = sub.add_parser("query")
     q.add_argument("name")
     q.add_argument("landing")
@@ -53,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    from ledgerlake.plans import catalog, generation, refresh
+    from ledgerlake.plans import catalog, generation, incremental, refresh
 
     if args.command == "list":
         for name in sorted(catalog.PLANS):
@@ -63,6 +68,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.command in ("refresh", "resume"):
         run = refresh.full_refresh if args.command == "refresh" else refresh.resume_refresh
         run(spark, args.landing, args.zones, gold_tables=args.tables).show(100, truncate=False)
+    elif args.command == "update":
+        incremental.add_new_lines(spark, args.landing, args.zones, args.since).show(100, truncate=False)
     elif args.command == "query":
         df = catalog.PLANS[args.name](spark, args.landing)
         if args.out:

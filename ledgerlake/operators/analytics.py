@@ -7,6 +7,8 @@ dashboards over very large tables.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -342,3 +344,56 @@ def restated_sales_monthly(enriched: DataFrame) -> DataFrame:
             "restated_lines",
         )
     )
+
+
+def lines_per_day(enriched: DataFrame) -> DataFrame:
+    """``region, date, lines``: how many till lines each region has on each day."""
+    return enriched.groupBy("region", F.to_date(TS).alias("date")).agg(F.count(F.lit(1)).alias("lines"))
+
+
+def weekly_traffic_forecast(daily: DataFrame, origin: date | None = None, weeks: int = 13) -> DataFrame:
+    """Lines expected per region in each of the ``weeks`` after ``origin``.
+
+    A region's few lines a week are mostly chance, so the season is taken from the chain:
+    its lines in the same week of the last two years, each scaled by the change of the last
+    ``weeks`` before the origin since then. A region gets its share of the last 52 weeks.
+    ``daily`` comes from ``lines_per_day``; days after the origin only give ``actual_lines``,
+    which is null for weeks that aren't over. Without lines there are no rows; the default
+    origin is 91 days before the latest line.
+    """
+    last = daily.agg(F.max("date")).first()[0]
+    origin = origin or (last or date(2000, 1, 1)) - timedelta(days=91)
+    week = F.floor((F.datediff("date", F.lit(origin)) - 1) / 7).cast("int")  # 0 is the first after the origin
+    weekly = daily.groupBy("region", week.alias("week")).agg(F.sum("lines").alias("lines"))
+    past = weekly.where("week < 0")
+    chain = dict(past.groupBy("week").agg(F.sum("lines")).collect())  # one number per week
+
+    def total(first: int, after: int) -> int:
+        return sum(chain.get(w, 0) for w in range(first, after))
+
+    recent = total(-weeks, 0)
+    expected = []
+    for w in range(weeks):
+        years = [(chain.get(w - ago, 0), total(-weeks - ago, -ago)) for ago in (52, 104)]
+        scaled = [lines * recent / then for lines, then in years if then]
+        expected.append(sum(scaled) / len(scaled) if scaled else recent / weeks)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(w).alias("week"), F.lit(origin + timedelta(days=7 * w + 1)).alias("start"), F.lit(float(n)).alias("lines")
+            )
+            for w, n in enumerate(expected)
+        ]
+    )
+    share = F.coalesce(F.sum(F.when(F.col("week") >= -52, F.col("lines"))), F.lit(0)) / max(total(-52, 0), 1)
+    regions = past.groupBy("region").agg(share.alias("share")).select("region", "share", F.explode(rows).alias("expected"))
+    came = weekly.where("week >= 0").select(F.col("region").alias("_region"), "week", "lines")
+    over = F.date_add("expected.start", 6) <= F.lit(last)
+    return regions.join(
+        came, F.col("region").eqNullSafe(F.col("_region")) & (F.col("expected.week") == F.col("week")), "left"
+    ).select(
+        "region",
+        F.col("expected.start").alias("week_start"),
+        (F.col("share") * F.col("expected.lines")).alias("forecast_lines"),
+        F.when(over, F.coalesce("lines", F.lit(0))).alias("actual_lines"),
+    )

@@ -43,6 +43,11 @@ BASE_COLUMNS = (
     "hour",
     "discount_bucket",
 )
+# One grain of the base state: its columns (null where the grain lacks them) and sums.
+BASE_DDL = (
+    "date date, year int, region string, category string, store_id bigint, product_id bigint, weekday int, "
+    "hour int, discount_bucket string, cents bigint, n_lines bigint, n_amounts bigint, units bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -245,6 +250,28 @@ def base_state(enriched: DataFrame, grains: list[str] | None = None) -> DataFram
     return grouped.select(grain.alias("grain"), *BASE_COLUMNS, "cents", "n_lines", "n_amounts", "units")
 
 
+def merge_base(*parts: DataFrame) -> DataFrame:
+    """Base state of one grain from the states of separate sets of lines."""
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows.groupBy(*BASE_COLUMNS).agg(*[F.sum(c).alias(c) for c in ("cents", "n_lines", "n_amounts", "units")])
+
+
+def table_groups(base: DataFrame, spec: GoldSpec | str) -> DataFrame:
+    """The groups of an aggregate table that rows of its base grain belong to."""
+    spec = GOLD_SPECS[spec] if isinstance(spec, str) else spec
+    return base.select(*[_base_key(k).alias(k) for k in spec.keys]).distinct()
+
+
+def in_groups(base: DataFrame, groups: DataFrame, spec: GoldSpec | str) -> DataFrame:
+    """Rows of a table's base grain that belong to one of ``groups`` (null equals null)."""
+    spec = GOLD_SPECS[spec] if isinstance(spec, str) else spec
+    named = groups.select(*[F.col(k).alias(f"_{k}") for k in spec.keys])
+    same = [_base_key(k).eqNullSafe(F.col(f"_{k}")) for k in spec.keys]
+    return base.join(named, same, "left_semi")
+
+
 def _grouping_id(cols: tuple[str, ...]) -> int:
     """grouping_id() value of a grouping set: one bit per base column, most
     significant first, set when the column is aggregated away."""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import analytics, gold, quality, silver
 from ledgerlake.plans.common import enriched_from_landing, landing
+from ledgerlake.session import new_work_dir
 from ledgerlake.sources.landing import landing_tables
 
 
@@ -135,3 +138,11 @@ def restated_sales_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
     ]
     # A month is reported if it has a line at all; each latest line is one of them.
     return analytics.restated_sales_monthly(counted[0].union(counted[1]))
+
+
+def weekly_traffic_forecast(spark: SparkSession, landing_dir: str, origin: date | None = None) -> DataFrame:
+    """Till lines expected in each region and week of the quarter after ``origin`` (91 days
+    before the latest line), beside those that came."""
+    path = f"{new_work_dir(spark, 'traffic')}/daily"  # small; the till lines are read once
+    analytics.lines_per_day(enriched_from_landing(spark, landing_dir)).write.parquet(path)
+    return analytics.weekly_traffic_forecast(spark.read.parquet(path), origin)

@@ -84,6 +84,7 @@ PLANS: dict[str, Plan] = {
     "product_abc_classes": analyses.product_abc_classes,
     "price_outlier_audit": analyses.price_outlier_audit,
     "restated_sales_monthly": analyses.restated_sales_monthly,
+    "weekly_traffic_forecast": analyses.weekly_traffic_forecast,
     "bronze_stores": jobs.bronze_stores,
     "bronze_products": jobs.bronze_products,
     "bronze_transactions": jobs.bronze_transactions,

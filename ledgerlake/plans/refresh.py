@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from ledgerlake import schemas
 from ledgerlake.functions.money import cents_to_amount, mean_from_cents, sum_cents
 from ledgerlake.operators import gold, quality, silver
+from ledgerlake.plans.common import enriched_from_landing
 from ledgerlake.sources import sinks, storage
 from ledgerlake.sources.landing import (
     REFRESHED,
@@ -36,7 +37,7 @@ from ledgerlake.sources.landing import (
 )
 
 # Bump when a job's logic changes, so resumed runs rebuild its tables.
-JOB_VERSION = "3"
+JOB_VERSION = "4"
 METRICS_DDL = "layer string, table_name string, num_rows bigint, total_sales double, avg_daily_sales double"
 LANDING_NAMES = ("stores", "products", "pos_transactions")
 # Independent tables of one stage are written by concurrent Spark jobs, so small
@@ -177,15 +178,6 @@ class Refresh:
     def _read(self, job: str) -> DataFrame:
         return self.spark.read.parquet(location(self.zones, job))
 
-    def _base_grain(self, grain: str) -> DataFrame:
-        """One grain's partition of the base state, read from its own folder so a
-        table lists only its files; a grain with no rows gives an empty table."""
-        folder = f"{location(self.zones, 'sales_base_state')}/grain={grain}"
-        if storage.exists(self.spark, folder):
-            return self.spark.read.parquet(folder)
-        schema = gold.base_state(read_enriched(self.spark, self.zones)).schema
-        return self.spark.createDataFrame([], schema)
-
     def _concurrently(self, steps: list[Callable[[], StepResult]]) -> None:
         if len(steps) <= 1:
             for step in steps:
@@ -199,14 +191,15 @@ class Refresh:
 
     def bronze(self) -> None:
         landing = {n: read_landing(self.spark, self.landing_dir, n) for n in LANDING_NAMES}
-        quality.require_landing_schema({n: landed_as_found(self.spark, self.landing_dir, n) for n in LANDING_NAMES})
+        require_landing(self.spark, self.landing_dir)
         landing["pos_transactions"] = spread_if_few_splits(landing["pos_transactions"])
         steps = []
         for name, job in zip(LANDING_NAMES, ("bronze_stores", "bronze_products", "bronze_transactions")):
 
             def step(name=name, job=job) -> StepResult:
                 fp = landing_fingerprint(self.spark, table_path(self.landing_dir, name))
-                return self._step(job, "bronze", [], lambda: landing[name], extra_fingerprint=fp)
+                part = REFRESHED if name == "pos_transactions" else ""
+                return self._step(job, "bronze", [], lambda: landing[name], extra_fingerprint=fp, subfolder=part)
 
             steps.append(step)
         self._concurrently(steps)
@@ -231,7 +224,7 @@ class Refresh:
 
         def enriched() -> DataFrame:
             return silver.enrich_transactions(
-                self._read("bronze_transactions"),
+                read_deliveries(self.spark, location(self.zones, "bronze_transactions")),
                 self._read("silver_stores"),
                 self._read("silver_products"),
                 store_rows=self.results["silver_stores"].num_rows,
@@ -246,15 +239,17 @@ class Refresh:
             subfolder=REFRESHED,
         )
 
-    def gold(self, tables: list[str]) -> None:
+    def gold(self, tables: list[str], lines: DataFrame | None = None) -> None:
+        """Build the named aggregate tables from the enriched table, or from ``lines``
+        where no enriched table is kept."""
         if not tables:
             return
         grains = sorted({gold.GOLD_SPECS[name].grain for name in tables})
         self._step(
             "sales_base_state",
             "work",
-            ["silver_transactions"],
-            lambda: gold.base_state(read_enriched(self.spark, self.zones), grains),
+            ["silver_transactions"] if lines is None else [],
+            lambda: gold.base_state(read_enriched(self.spark, self.zones) if lines is None else lines, grains),
             partition_by=["grain"],
             extra_fingerprint=",".join(grains),
         )
@@ -263,7 +258,7 @@ class Refresh:
             spec = gold.GOLD_SPECS[name]
 
             def build(spec=spec) -> DataFrame:
-                base = self._base_grain(spec.grain)
+                base = read_base_grain(self.spark, self.zones, spec.grain)
                 return gold.arrange_for_write(gold.aggregate_base(base, spec), spec)
 
             def measures(spec=spec) -> dict:
@@ -335,6 +330,29 @@ def resume_refresh(
     return Refresh(spark, landing_dir, Zones(zone_root), codec, level, resume=True).run(gold_tables)
 
 
+def refresh_aggregates(spark: SparkSession, landing_dir: str, zone_root: str, gold_tables: list[str]) -> DataFrame:
+    """Build only the named aggregate tables, straight from the landing tables: no till
+    line is copied to the raw or cleaned zone. One metrics row per table."""
+    require_landing(spark, landing_dir)
+    run = Refresh(spark, landing_dir, Zones(zone_root))
+    run.gold(gold_tables, enriched_from_landing(spark, landing_dir))
+    return run.metrics()
+
+
+def require_landing(spark: SparkSession, landing_dir: str) -> None:
+    """Raise if a landing table's files lack a needed column or have it with another type."""
+    quality.require_landing_schema({n: landed_as_found(spark, landing_dir, n) for n in LANDING_NAMES})
+
+
+def read_base_grain(spark: SparkSession, zones: Zones, grain: str) -> DataFrame:
+    """One grain's partition of the base state, read from its own folder so a table
+    lists only its files; a grain with no rows gives an empty table."""
+    folder = f"{location(zones, 'sales_base_state')}/grain={grain}"
+    if storage.exists(spark, folder):
+        return spark.read.parquet(folder)
+    return spark.createDataFrame([], gold.BASE_DDL)
+
+
 def received_until(spark: SparkSession, zones: Zones) -> datetime | None:
     """When the last till line of the refresh arrived; a stream goes on from there."""
     return spark.read.parquet(location(zones, "bronze_transactions")).agg(F.max("received_at")).first()[0]

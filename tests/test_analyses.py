@@ -1,10 +1,14 @@
-"""Approximate measures against exact brute force, and the landing schema check."""
+"""Approximate measures against exact brute force, the landing schema check
+and the traffic forecast."""
+
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import quality
+from ledgerlake.operators import analytics, quality
 from ledgerlake.plans import analyses, reference_sql
+from ledgerlake.plans.common import enriched_from_landing
 from ledgerlake.schemas import REQUIRED_COLUMNS
 
 from .conftest import duck_for
@@ -83,3 +87,26 @@ def test_merge_latest_is_idempotent_and_order_free(spark, sf001):
     twice = quality.merge_latest(once, late)
     whole = quality.latest_per_transaction(tx)
     assert sorted(once.collect()) == sorted(whole.collect()) == sorted(twice.collect())
+
+
+def test_traffic_forecast_beats_last_year_and_knows_no_later_lines(spark, sf001):
+    daily = analytics.lines_per_day(enriched_from_landing(spark, sf001)).cache()
+    rows = analytics.weekly_traffic_forecast(daily).collect()
+    counts = {(r["region"], r["date"]): r["lines"] for r in daily.collect()}
+    last = max(d for _, d in counts)
+    origin = last - timedelta(days=91)
+    regions = {r for r, d in counts if d <= origin}
+    assert len(rows) == 13 * len(regions) and {r["region"] for r in rows} == regions
+
+    def week(region, start):
+        return sum(counts.get((region, start + timedelta(days=i)), 0) for i in range(7))
+
+    assert all(r["actual_lines"] == week(r["region"], r["week_start"]) for r in rows)
+    error = sum(abs(r["forecast_lines"] - r["actual_lines"]) for r in rows)
+    last_year = sum(abs(week(r["region"], r["week_start"] - timedelta(days=364)) - r["actual_lines"]) for r in rows)
+    assert error < last_year
+    early = analytics.weekly_traffic_forecast(daily.where(F.col("date") <= F.lit(origin + timedelta(days=9))), origin).collect()
+    key = {(r["region"], r["week_start"]): r["forecast_lines"] for r in rows}
+    assert all(key[r["region"], r["week_start"]] == pytest.approx(r["forecast_lines"]) for r in early)
+    assert {r["actual_lines"] is None for r in early if r["week_start"] > origin + timedelta(days=7)} == {True}
+    assert analytics.weekly_traffic_forecast(daily.limit(0)).count() == 0

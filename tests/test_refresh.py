@@ -1,6 +1,7 @@
 """Refresh jobs: shared-scan aggregates equal direct ones, totals reconcile, a rerun
 changes nothing and a resumed run repairs a broken zone tree."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -9,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import gold, quality
-from ledgerlake.plans import jobs, refresh
+from ledgerlake.plans import incremental, jobs, refresh
 from ledgerlake.plans.common import enriched_from_landing
 from ledgerlake.sources import exports, sinks
-from ledgerlake.sources.landing import read_landing
+from ledgerlake.sources.landing import read_deliveries, read_landing
 
 from .conftest import assert_same_rows
 
@@ -94,7 +95,7 @@ def test_bronze_copy_keeps_every_row(spark, sf001, refreshed):
     root, metrics = refreshed
     zones = refresh.Zones(root)
     landed = read_landing(spark, sf001, "pos_transactions").collect()
-    raw = _rows(spark, refresh.location(zones, "bronze_transactions"))
+    raw = read_deliveries(spark, refresh.location(zones, "bronze_transactions")).collect()
     assert metrics["bronze_transactions"]["num_rows"] == len(landed)
     assert_same_rows(raw, landed)
 
@@ -159,3 +160,50 @@ def test_current_state_is_kept_by_merging(spark, sf0001, tmp_path):
     for part in ("received_at < '2023-01-01'", "received_at >= '2023-01-01'", "received_at >= '2023-01-01'"):
         jobs.merge_into_current(spark, lines.where(part), path)
     assert_same_rows(_rows(spark, path), quality.latest_per_transaction(lines).collect())
+
+
+def test_aggregates_without_copies_of_the_lines(spark, sf0001, tmp_path):
+    zones = refresh.Zones(str(tmp_path / "zones"))
+    refresh.refresh_aggregates(spark, sf0001, zones.root, ["sales_daily", "sales_by_region"])
+    enriched = enriched_from_landing(spark, sf0001)
+    for name in ("sales_daily", "sales_by_region"):
+        assert_same_rows(_rows(spark, refresh.location(zones, name)), gold.aggregate_lines(enriched, name).collect())
+    assert sorted(os.listdir(zones.root)) == ["aggregated", "work"]
+
+
+@pytest.mark.parametrize("level", ["sf0001", "odd_dir"])
+def test_new_lines_are_folded_into_all_tables(spark, level, tmp_path, request):
+    given = request.getfixturevalue(level)
+    landing, zones = str(tmp_path / "landing"), refresh.Zones(str(tmp_path / "zones"))
+    lines = read_landing(spark, given, "pos_transactions")
+    for name in ("stores", "products"):
+        read_landing(spark, given, name).write.parquet(f"{landing}/{name}.parquet")
+    target = f"{landing}/pos_transactions.parquet"
+    nights = [dt.datetime(2024, 6, 1), dt.datetime(2025, 12, 1)]
+    lines.where(F.col("received_at") < F.lit(nights[0])).write.parquet(target)
+    refresh.full_refresh(spark, landing, zones.root)
+    lines.where((F.col("received_at") >= F.lit(nights[0])) & (F.col("received_at") < F.lit(nights[1]))).write.mode(
+        "append"
+    ).parquet(target)
+    incremental.add_new_lines(spark, landing, zones.root, nights[0])
+    lines.where(F.col("received_at") >= F.lit(nights[1])).write.mode("append").parquet(target)
+    added = incremental.add_new_lines(spark, landing, zones.root, nights[1]).collect()
+    again = incremental.add_new_lines(spark, landing, zones.root, nights[1]).collect()
+    assert sorted(added) == sorted(again) and len(added) == 20
+
+    assert_same_rows(
+        read_deliveries(spark, refresh.location(zones, "bronze_transactions")).collect(),
+        lines.where("received_at is not null").collect(),
+    )
+    enriched = enriched_from_landing(spark, given)
+    assert_same_rows(refresh.read_enriched(spark, zones).collect(), enriched.collect())
+    new = enriched.where(F.col("received_at") >= F.lit(nights[1]))
+    for row in added:
+        name = row["table_name"]
+        expected = gold.aggregate_lines(enriched, name).collect()
+        assert_same_rows(_rows(spark, refresh.location(zones, name)), expected)
+        assert row["num_rows"] == len(expected)
+        if name != "top_categories":
+            assert row["changed_rows"] == gold.aggregate_lines(new, name).count()
+    with pytest.raises(ValueError):
+        incremental.add_new_lines(spark, landing, zones.root, nights[0])
