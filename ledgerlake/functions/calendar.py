@@ -16,6 +16,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_clock(moment: dt.datetime) -> Column:
+    """A time without zone, as it reads."""
+    return F.lit(moment.replace(tzinfo=None).isoformat(" ")).cast("timestamp_ntz")
+
+
 def iso_weekday(c: Column | str) -> Column:
     """Weekday 1 = Monday to 7 = Sunday."""
     return (F.weekday(_col(c)) + 1).cast("int")

@@ -13,10 +13,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.calendar import wall_clock
 from ledgerlake.functions.money import cents_to_amount, sum_cents
 from ledgerlake.operators import gold, silver
 from ledgerlake.plans import refresh
-from ledgerlake.sources import sinks
+from ledgerlake.sources import sinks, storage
 from ledgerlake.sources.landing import DELIVERY, REFRESHED, read_landing, table_path
 
 SUMMARY_DDL = "table_name string, num_rows bigint, changed_rows bigint, total_sales double"
@@ -35,14 +36,14 @@ def add_new_lines(spark: SparkSession, landing_dir: str, zone_root: str, since:
     The zones must hold exactly the lines received before ``since``, from the refresh and
     from earlier calls; if they hold later ones, nothing is written and ValueError raised.
     A repeated call with the same ``since`` replaces what the first one added. The cleaned
-    masters stay as they are. Returns for each aggregate table ``num_rows``,
+    masters stay as they are. Returns for each aggregate table there is ``num_rows``,
     ``changed_rows`` (rows with a new line in their group) and ``total_sales``.
     """
     refresh.require_landing(spark, landing_dir)
     zones = refresh.Zones(zone_root)
     raw, enriched = (refresh.location(zones, job) for job in ("bronze_transactions", "silver_transactions"))
     delivery = f"{DELIVERY}=since-{since:%Y%m%dT%H%M%S.%f}"
-    start = F.lit(since).cast("timestamp_ntz")
+    start = wall_clock(since)
     others = spark.read.parquet(raw).where(F.col(DELIVERY) != delivery.partition("=")[2])
     if not others.where(F.col("received_at") >= start).isEmpty():
         raise ValueError(f"the zones already hold till lines received at or after {since}")
@@ -80,6 +81,7 @@ def add_new_lines(spark: SparkSession, landing_dir: str, zone_root: str, since:
         same = [table[k].eqNullSafe(groups[k]) for k in spec.keys]
         return spec.name, written.num_rows, table.join(groups, same, "left_semi").count(), written.metrics["total_sales"]
 
+    built = [spec for spec in gold.GOLD_SPECS.values() if storage.exists(spark, refresh.location(zones, spec.name))]
     with ThreadPoolExecutor(max_workers=refresh.MAX_CONCURRENT_WRITES) as pool:
-        rows = list(pool.map(update, gold.GOLD_SPECS.values()))
+        rows = list(pool.map(update, built))
     return spark.createDataFrame(rows, SUMMARY_DDL)

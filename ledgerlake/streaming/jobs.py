@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake import schemas
+from ledgerlake.functions.calendar import wall_clock
 from ledgerlake.functions.money import cents_to_amount, mean_from_cents, sum_cents
 from ledgerlake.operators import silver
 from ledgerlake.sources import sinks, till_feed
@@ -73,7 +74,7 @@ def start_incremental_silver(
     the bound). Read the table with ``read_deliveries``."""
     lines = _stream(spark, transactions_dir, schemas.TRANSACTIONS_DDL, max_files_per_trigger)
     if received_after is not None:
-        lines = lines.where(F.col("received_at") > F.lit(received_after).cast("timestamp_ntz"))
+        lines = lines.where(F.col("received_at") > wall_clock(received_after))
     enriched = silver.enrich_transactions(lines, stores_clean, products_clean)
     stream = hashlib.sha256(checkpoint_dir.rstrip("/").encode()).hexdigest()[:12]
 

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from ledgerlake import schemas
+from ledgerlake.functions import calendar as cal
 from ledgerlake.operators import drilldown as dd
 from ledgerlake.operators import gold, report
 
@@ -94,3 +95,14 @@ def test_a_week_that_a_year_lacks_holds_no_days(spark):
         for year, week in ((2021, 53), (2020, 53), (2025, 1))
     }
     assert found == {(2021, 53): [], (2020, 53): [(2020, 53)] * 7, (2025, 1): [(2025, 1)] * 7}
+
+
+def test_cut_off_times_do_not_depend_on_the_time_zone(spark):
+    moment = dt.datetime(2025, 12, 1, 0, 30, 0, 250000)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert spark.range(1).select(cal.wall_clock(moment)).first()[0] == moment
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
