@@ -3,7 +3,8 @@
 A line's ratio is the share of its site's pages that contain it. Lines above a set ratio
 are menus, notices and other boilerplate, and are dropped from every page but the first
 that has them. Copies of a page count as one page, so that a site full of copies does not
-lose its content; those are a matter for document deduplication.
+lose its content; those are a matter for document deduplication. The ratio decides on
+sites of every size; a line only has to be repeated at all.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ def _line_keys(text: Column) -> Column:
 
 
 def boilerplate_lines(
-    spark: SparkSession, pages: DataFrame, most: float = 0.1, least_pages: int = 10
+    spark: SparkSession, pages: DataFrame, most: float = 0.05, least_pages: int = 2
 ) -> DataFrame:
     """Per site, the lines on more than ``most`` of its pages and on ``least_pages`` or more.
 
@@ -56,8 +57,8 @@ def drop_boilerplate(
     id_col: str = "doc_id",
     site_col: str = "source",
     text_col: str = "text",
-    most: float = 0.1,
-    least_pages: int = 10,
+    most: float = 0.05,
+    least_pages: int = 2,
 ) -> DataFrame:
     """``docs`` with boilerplate lines taken out of the text, and ``dropped_lines`` appended.
 
