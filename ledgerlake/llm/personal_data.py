@@ -5,21 +5,24 @@ the seeds of a bootstrap: the word in front of them is a pattern ("tel.", "reach
 and what else follows that word is an instance of it. Patterns are scored by their
 instances and instances by their patterns, in turns, on a graph that Spark aggregates over
 all documents. What follows a word that is almost always followed by an identifier is then
-taken for one too, even if it has none of the known forms.
+taken for one too, even if it has none of the known forms, as long as it could be one of
+that kind: "jane(at)example.org" after "email:", "030/5550199" after "tel:".
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import words
-from ledgerlake.llm.frames import pick, stored
+from ledgerlake.llm.frames import pick, sized, stored
 
 KINDS = ("email", "ip", "card", "phone")
 LIKE = "like_"  # before the kind of an identifier found by its surroundings
@@ -31,13 +34,25 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NO_DIGIT = re.compile(r"[^0-9]+")
-# What can follow a pattern: a token, with further groups of digits.
-_TOKEN = re.compile(r"[+(]*[0-9A-Za-z][0-9A-Za-z@._()/-]*(?: [0-9(][0-9()/-]*)*")
-_LEAST_DIGITS = 5  # of a token that may be an identifier
+# What may be an identifier without a known form: a token that is no plain word, with
+# further groups of digits, or hexadecimal groups between colons.
+_TOKEN = re.compile(
+    r"(?<![\w@.()\[\]/+-])(?![A-Za-z/-]*+(?![0-9@_(\[]|\.[0-9A-Za-z]|:[0-9A-Fa-f:]|\+[0-9(]))"
+    r"(?:[0-9A-Fa-f]{0,4}(?:::?[0-9A-Fa-f]{1,4}){2,}"
+    r"|[+(\[]*[0-9A-Za-z][0-9A-Za-z@._()\[\]/-]*(?: [0-9(][0-9()/-]*)*)"
+)
+_LEAST_DIGITS = 5  # of a token that may be a card or phone number
+_JOINED = re.compile(r"[0-9A-Za-z][@._(\[]+[0-9A-Za-z]")
+_ABBREVIATED = re.compile(r"[A-Za-z]+[./-]+(?=[+(]*[0-9])")  # as in "tel.030/5550199"
+# Where a word can end and what it announces begin, without a blank between them.
+_INSIDE = re.compile(r"[\W_](?=[+(\[]*[0-9A-Za-z])|[^\W\d_](?=[0-9])|.(?=\+)")
+_MOST_COUNTS = 200_000  # words counted at once in a task
 _WORD_BEFORE = re.compile(r"(\S{1,40})[ \t]{0,3}\Z")
-_WORD = re.compile(r"\S+")
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+_FOUND = pa.list_(
+    pa.struct([(n, pa.string()) for n in ("pattern", "kind", "instance")] + [(n, pa.int32()) for n in ("start", "end")])
+)
 
 
 def _luhn(digits: str) -> bool:
@@ -80,78 +95,93 @@ def _pattern_before(text: str, start: int) -> str | None:
     return word if any(c.isalpha() for c in word) else None
 
 
-def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _possible_kinds(token: str) -> list[str]:
+    """The kinds of identifier that a token without a known form may be."""
+    digits = len(_NO_DIGIT.sub("", token))
+    kinds = ["card", "phone"] if digits >= _LEAST_DIGITS else []
+    if digits and token.count(".") + token.count(":") >= 2 or "::" in token:
+        kinds.append("ip")
+    if _JOINED.search(token) and any(c.isalpha() for c in token):
+        kinds.append("email")
+    return kinds
+
+
+def _candidates(text: str, known: list[tuple[str, int, int]]) -> Iterator[tuple[str, str, str, int, int]]:
+    """``pattern, kind, instance, start, end`` of each token that may be an identifier, once
+    for each kind that it may be, unless it overlaps one of the ``known`` forms."""
+    spans = sorted((a, b) for _, a, b in known)
+    begins, reach = [a for a, _ in spans], list(accumulate((b for _, b in spans), max))
+    for token in _TOKEN.finditer(text):
+        end = token.start() + len(token[0].rstrip("._-/(["))
+        starts = [token.start()]
+        if short := _ABBREVIATED.match(text, token.start(), end):
+            starts.append(short.end())
+        for start in starts:
+            before = bisect_left(begins, end)
+            if before and reach[before - 1] > start:
+                continue
+            kinds = _possible_kinds(text[start:end])
+            if kinds and (p := _pattern_before(text, start)):
+                yield from ((p, kind, text[start:end], start, end) for kind in kinds)
+
+
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Known forms of each text, those of them that follow a pattern, and other candidates."""
+    names = [field.name for field in _FOUND.value_type]
     for batch in batches:
-        texts = batch.column(1)
+        texts = batch.column(2)
         for start, stop in words.slices(texts):
-            spans, seeds = [], []
+            spans, seeds, others = [], [], []
             for text in texts.slice(start, stop - start).to_pylist():
-                found = known_forms(text or "")
+                text = text or ""
+                found = known_forms(text)
                 spans.append([dict(zip(("kind", "start", "end"), x)) for x in found])
-                seeds.append([(p, k, text[a:b]) for k, a, b in found if (p := _pattern_before(text, a))])
+                seeds.append([dict(zip(names, (p, k, text[a:b], a, b))) for k, a, b in found if (p := _pattern_before(text, a))])
+                others.append([dict(zip(names, x)) for x in _candidates(text, found)])
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0).slice(start, stop - start),
+                    *(batch.column(i).slice(start, stop - start) for i in (0, 1)),
                     pa.array(spans, _SPANS),
-                    pa.array(
-                        [[dict(zip(("pattern", "kind", "instance"), x)) for x in s] for s in seeds],
-                        pa.list_(pa.struct([(n, pa.string()) for n in ("pattern", "kind", "instance")])),
-                    ),
+                    pa.array(seeds, _FOUND),
+                    pa.array(others, _FOUND),
                 ],
-                names=["id", "spans", "seeds"],
+                names=["id", "key", "spans", "seeds", "others"],
             )
 
 
-def _followers(text: str, patterns) -> Iterator[tuple[str, int, int]]:
-    """Each occurrence of a pattern with the token after it (an empty one if there is none,
-    or if it has too few digits for an identifier)."""
-    for word in _WORD.finditer(text):
-        pattern = word[0].lower()
-        if pattern in patterns:
-            at = word.end()
-            while at < len(text) and at < word.end() + 3 and text[at] in " \t":
-                at += 1
-            token = _TOKEN.match(text, at)
-            end = token.end() if token and len(_NO_DIGIT.sub("", token[0])) >= _LEAST_DIGITS else at
-            yield pattern, at, at + len(text[at:end].rstrip("._-/("))
-
-
-def _instances(shared):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts: Counter = Counter()
-            for text in batch.column(0):
-                text = text.as_py() or ""
-                counts.update((p, text[a:b]) for p, a, b in _followers(text, shared.value))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([p for p, _ in counts], pa.string()),
-                    pa.array([i for _, i in counts], pa.string()),
-                    pa.array(counts.values(), pa.int64()),
-                ],
-                names=["pattern", "instance", "n"],
-            )
-
-    return run
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word, and each part of a word that may announce the rest, occurs."""
 
+    def counted(counts: Counter) -> pa.RecordBatch:
+        parts: Counter = Counter()
+        for word, n in counts.items():
+            parts[word[-40:]] += n
+            for m in _INSIDE.finditer(word):
+                parts[word[max(0, m.end() - 40) : m.end()]] += n
+        return pa.RecordBatch.from_arrays(
+            [pa.array(parts.keys(), pa.string()), pa.array(parts.values(), pa.int64())], names=["pattern", "n"]
+        )
 
-def _discover(shared):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = shared.value
-        for batch in batches:
-            spans = []
-            for text in batch.column(1):
-                text = text.as_py() or ""
-                base = known_forms(text)
-                more = [
-                    (LIKE + kinds[p], a, b)
-                    for p, a, b in _followers(text, kinds)
-                    if b > a and not any(a < end and start < b for _, start, end in base)
-                ]
-                spans.append([dict(zip(("kind", "start", "end"), x)) for x in [*base, *sorted(more)]])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, _SPANS)], names=["id", "spans"])
-
-    return run
+    counts: Counter = Counter()
+    for batch in batches:
+        for text in batch.column(0):
+            counts.update((text.as_py() or "").lower().split())
+            if len(counts) > _MOST_COUNTS:
+                yield counted(counts)
+                counts = Counter()
+    yield counted(counts)
+
+
+def _followers(texts: DataFrame, found: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``pattern, instance, n`` of all that follows the patterns; the instance is empty where
+    nothing follows that may be an identifier of the pattern's kind."""
+    known = found.select(F.explode("seeds").alias("x")).select("x.pattern", "x.instance").join(patterns, "pattern", "left_semi")
+    others = found.select(F.explode("others").alias("x")).select("x.pattern", "x.kind", "x.instance")
+    others = others.join(patterns, ["pattern", "kind"], "left_semi").select("pattern", "instance")
+    follow = known.union(others).groupBy("pattern", "instance").agg(F.count("instance").alias("n"))
+    total = texts.select("text").mapInArrow(_word_counts, "pattern string, n long").join(patterns, "pattern", "left_semi")
+    rest = total.union(follow.select("pattern", -F.col("n"))).groupBy("pattern").agg(F.sum("n").alias("n")).where("n > 0")
+    return follow.union(rest.select("pattern", F.lit("").alias("instance"), "n"))
 
 
 def score_patterns(
@@ -198,21 +228,30 @@ def find_personal_data(
     Repeated rows are treated alike.
     """
     texts = pick(docs, id=id_col, text=text_col)
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, spans array<struct<kind:string,start:int,end:int>>"
-    found = stored(
-        spark, texts.mapInArrow(_seeds, schema + ", seeds array<struct<pattern:string,kind:string,instance:string>>"), "known"
-    )
-    seeds = stored(spark, found.select(F.explode("seeds").alias("seed")).select("seed.*").distinct(), "seeds")
+    keyed = texts.select("id", F.xxhash64("id", "text").alias("key"), "text")
+    part = "array<struct<pattern:string,kind:string,instance:string,start:int,end:int>>"
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, key long, spans array<struct<kind:string,start:int,end:int>>"
+    found = stored(spark, keyed.mapInArrow(_scan, f"{schema}, seeds {part}, others {part}"), "known")
+    seeds = found.select(F.explode("seeds").alias("seed")).select("seed.pattern", "seed.kind", "seed.instance").distinct()
+    seeds = stored(spark, seeds, "seeds")
     least = max(least_seeds, least_share * seeds.count())
     patterns = seeds.groupBy("pattern").agg(F.count("instance").alias("n"), F.mode("kind", deterministic=True).alias("kind"))
-    patterns = dict(patterns.where(F.col("n") >= least).select("pattern", "kind").collect())
-    used: dict[str, str] = {}
-    if patterns:
-        shared = spark.sparkContext.broadcast(patterns)
-        instances = texts.select("text").mapInArrow(_instances(shared), "pattern string, instance string, n long")
-        instances = instances.groupBy("pattern", "instance").agg(F.sum("n").alias("n"))
-        good = score_patterns(spark, seeds, instances).where(F.col("score") >= least_score)
-        used = {r.pattern: patterns[r.pattern] for r in good.collect()}
-    if used:
-        found = texts.mapInArrow(_discover(spark.sparkContext.broadcast(used)), schema)
+    patterns = stored(spark, patterns.where(F.col("n") >= least).select("pattern", "kind"), "patterns")
+    if not patterns.isEmpty():
+        scores = score_patterns(spark, seeds, _followers(texts, found, sized(patterns)))
+        used = stored(spark, patterns.join(scores.where(F.col("score") >= least_score), "pattern").select("pattern", "kind"), "used")
+        # Tokens that end at the same place are one, read with or without its beginning.
+        more = (
+            found.select("key", F.explode("others").alias("x"))
+            .select("key", "x.pattern", "x.kind", "x.start", "x.end")
+            .join(sized(used), ["pattern", "kind"])
+            .groupBy("key", "end")
+            .agg(F.min(F.struct("start", "kind")).alias("x"))
+            .groupBy("key")
+            .agg(F.array_sort(F.collect_list(F.struct(F.concat(F.lit(LIKE), "x.kind").alias("kind"), "x.start", "end"))).alias("more"))
+        )
+        more = stored(spark, more, "more")
+        found = found.join(sized(more), "key", "left").withColumn(
+            "spans", F.when(F.col("more").isNull(), F.col("spans")).otherwise(F.concat("spans", "more"))
+        )
     return found.select(F.col("id").alias(id_col), "spans")
