@@ -214,7 +214,6 @@ def find_personal_data(
     id_col: str = "doc_id",
     text_col: str = "text",
     least_seeds: int = 5,
-    least_share: float = 1e-5,
     least_score: float = 0.7,
 ) -> DataFrame:
     """Personal data in whole texts.
@@ -223,9 +222,8 @@ def find_personal_data(
     end`` (characters, end exclusive): first what has a known form (``email``, ``ip``,
     ``card``, ``phone``), by kind and place, then what was found by its surroundings
     (``like_phone`` and so on). A pattern is used if it scores ``least_score`` or more and
-    ``least_seeds`` different known identifiers follow it, which must be ``least_share`` of
-    all; so there are never more than 1 / ``least_share`` patterns. A null text is empty.
-    Repeated rows are treated alike.
+    ``least_seeds`` different known identifiers follow it, however many documents there are.
+    A null text is empty. Repeated rows are treated alike.
     """
     texts = pick(docs, id=id_col, text=text_col)
     keyed = texts.select("id", F.xxhash64("id", "text").alias("key"), "text")
@@ -234,9 +232,8 @@ def find_personal_data(
     found = stored(spark, keyed.mapInArrow(_scan, f"{schema}, seeds {part}, others {part}"), "known")
     seeds = found.select(F.explode("seeds").alias("seed")).select("seed.pattern", "seed.kind", "seed.instance").distinct()
     seeds = stored(spark, seeds, "seeds")
-    least = max(least_seeds, least_share * seeds.count())
     patterns = seeds.groupBy("pattern").agg(F.count("instance").alias("n"), F.mode("kind", deterministic=True).alias("kind"))
-    patterns = stored(spark, patterns.where(F.col("n") >= least).select("pattern", "kind"), "patterns")
+    patterns = stored(spark, patterns.where(F.col("n") >= least_seeds).select("pattern", "kind"), "patterns")
     if not patterns.isEmpty():
         scores = score_patterns(spark, seeds, _followers(texts, found, sized(patterns)))
         used = stored(spark, patterns.join(scores.where(F.col("score") >= least_score), "pattern").select("pattern", "kind"), "used")
