@@ -29,6 +29,8 @@ NOTICES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
 }
 
+END = "END OF TERMS AND CONDITIONS"
+
 # Words that may stand for one another in copies of a licence: found as, read as.
 SPELLINGS = {
     "licence": "license",
@@ -41,9 +43,11 @@ SPELLINGS = {
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``license`` and ``text`` of the licences that come with this package."""
-    files = sorted((Path(__file__).parent / "licenses").glob("*.txt"))
+    """``license`` and ``text`` of the licences that come with this package: file headers and
+    short licences, and complete texts, also without the advice that follows their terms."""
+    files = sorted((Path(__file__).parent / "licenses").rglob("*.txt"))
     rows = [(f.stem, f.read_text(encoding="utf-8")) for f in files]
+    rows += [(name, terms + END) for name, text in rows for terms, end, _ in [text.partition(END)] if end]
     return spark.createDataFrame(rows + [(k, t) for k, texts in NOTICES.items() for t in texts], "license string, text string")
 
 
