@@ -68,6 +68,11 @@ def license_digest(text: Column) -> Column:
     return F.when(form != "", F.sha2(form, 256))
 
 
+def _start(text: Column) -> Column:
+    """Up to three characters of the first word, which the canonical form leaves as they are."""
+    return F.regexp_extract(text, r"[\p{L}\p{N}]{1,3}", 0)
+
+
 def find_licenses(
     spark: SparkSession,
     docs: DataFrame,
@@ -85,16 +90,16 @@ def find_licenses(
     """
     known = known if known is not None else known_licenses(spark)
     known = (
-        known.select(license_digest(F.col("text")).alias("digest"), "license")
+        known.select(license_digest(F.col("text")).alias("digest"), _start(canonical(F.col("text"))).alias("start"), "license")
         .where("digest is not null")
-        .groupBy("digest")
+        .groupBy("digest", "start")
         .agg(F.min("license").alias("license"))
     )
     known = sized(stored(spark, known, "licenses"))
     texts = pick(docs, id=id_col, text=text_col).withColumn("key", F.xxhash64("id", "text"))
-    # Only lines that speak of a licence are worth a digest.
-    hints = r"(?i)licen[sc]|permission|copyright|redistribut|warrant|free software"
-    lines = texts.select("key", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line")).where(F.col("line").rlike(hints))
+    # Only lines that start like a known text are worth a digest.
+    lines = texts.select("key", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
+    lines = lines.withColumn("start", _start(F.lower("line"))).join(F.broadcast(known.select("start").distinct()), "start", "left_semi")
     notices = (
         lines.select("key", license_digest(F.col("line")).alias("digest"))
         .join(known, "digest")
