@@ -32,24 +32,42 @@ def suffix_order(sequence: np.ndarray) -> np.ndarray:
         step *= 2
 
 
+class Bits:
+    """A bit per place, 64 to a word, with the number of set bits before each word."""
+
+    def __init__(self, bits: np.ndarray):
+        packed = np.packbits(bits.astype(bool), bitorder="little")
+        self.words = np.zeros(len(bits) // 64 + 1, np.uint64)
+        self.words.view(np.uint8)[: len(packed)] = packed
+        self.before = np.zeros(len(self.words), np.uint32)
+        self.before[1:] = np.cumsum(np.bitwise_count(self.words[:-1]), dtype=np.uint32)
+
+    def rank(self, place: np.ndarray) -> np.ndarray:
+        """Set bits before each place."""
+        word, below = place >> 6, (np.uint64(1) << (place & 63).astype(np.uint64)) - np.uint64(1)
+        return self.before[word].astype(np.int64) + np.bitwise_count(self.words[word] & below)
+
+    def __getitem__(self, place: np.ndarray) -> np.ndarray:
+        return (self.words[place >> 6] >> (place & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
+
+
 class WaveletRanks:
     """How often a symbol occurs before a place, for many symbols and places at once."""
 
     def __init__(self, sequence: np.ndarray, symbols: int):
         self.levels = []
         for bit in reversed(range(max(1, int(symbols - 1).bit_length()))):
-            ones = (sequence >> bit) & 1
-            count = np.concatenate(([0], np.cumsum(ones)))
-            zeros = len(sequence) - int(count[-1])
-            self.levels.append((bit, count, zeros))
-            sequence = np.concatenate((sequence[ones == 0], sequence[ones == 1]))
+            ones = (sequence >> bit) & 1 > 0
+            self.levels.append((bit, Bits(ones), len(sequence) - int(ones.sum())))
+            sequence = np.concatenate((sequence[~ones], sequence[ones]))
 
     def rank(self, symbol: np.ndarray, place: np.ndarray) -> np.ndarray:
         start = np.zeros_like(place)
-        for bit, count, zeros in self.levels:
+        for bit, ones, zeros in self.levels:
             one = ((symbol >> bit) & 1).astype(bool)
-            start = np.where(one, zeros + count[start], start - count[start])
-            place = np.where(one, zeros + count[place], place - count[place])
+            before_start, before_place = ones.rank(start), ones.rank(place)
+            start = np.where(one, zeros + before_start, start - before_start)
+            place = np.where(one, zeros + before_place, place - before_place)
         return place - start
 
 
@@ -58,13 +76,13 @@ class FmIndex:
 
     def __init__(self, sequence: np.ndarray, symbols: int):
         order = suffix_order(sequence)
-        self.before = sequence[order - 1]
+        self.before = sequence[order - 1].astype(np.int32)
         self.ranks = WaveletRanks(self.before, symbols)
         self.smaller = np.concatenate(([0], np.cumsum(np.bincount(sequence, minlength=symbols))))
         # A step back over a 0 is never needed: places right after one are sampled too.
-        self.sampled = (order % SAMPLE_EVERY == 0) | (self.before == 0)
-        self.nth_sample = np.cumsum(self.sampled) - 1
-        self.samples = order[self.sampled]
+        sampled = (order % SAMPLE_EVERY == 0) | (self.before == 0)
+        self.sampled = Bits(sampled)
+        self.samples = order[sampled].astype(np.int32)
 
     def search(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For phrases of one length (a row each): the rows of suffixes that start with them."""
@@ -87,4 +105,4 @@ class FmIndex:
             rows[walking] = self.smaller[symbol] + self.ranks.rank(symbol, rows[walking])
             steps[walking] += 1
             walking = walking[~self.sampled[rows[walking]]]
-        return self.samples[self.nth_sample[rows]] + steps
+        return self.samples[self.sampled.rank(rows)] + steps

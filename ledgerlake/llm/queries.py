@@ -7,13 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm import fill_in_middle
 from ledgerlake.llm.decontaminate import find_benchmark_text
+from ledgerlake.llm.importance import resample
 from ledgerlake.llm.language_id import identify_language, labelled_sample, train
 from ledgerlake.llm.license_scan import find_licenses
 from ledgerlake.llm.line_dedup import drop_boilerplate
 from ledgerlake.llm.near_dedup import near_duplicates
 from ledgerlake.llm.packing import pack_documents, tokens_crc32
 from ledgerlake.llm.personal_data import KINDS, find_personal_data
+from ledgerlake.llm.substring_dedup import drop_repeats
 from ledgerlake.llm.top_k import exact_top_k
 from ledgerlake.llm.url_filter import judge_urls
 from ledgerlake.llm.warc import read_archives, write_archives
@@ -119,3 +122,23 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to, on pairs of words."""
     return near_duplicates(spark, table(spark, folder, "documents"), shingle_words=2)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 20 words that stand earlier."""
+    found = drop_repeats(spark, table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def documents_filled_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged, with digests of the result and of the restored text."""
+    plan = fill_in_middle.planned(table(spark, folder, "documents"))
+    return fill_in_middle.digests(fill_in_middle.rearranged(plan)).select(
+        F.col("id").alias("doc_id"), "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256"
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A draw of 5 % of the documents that resembles the benchmark."""
+    found = resample(spark, table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")

@@ -74,13 +74,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return every[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split(texts: pa.Array, letters: np.ndarray) -> Words:
-    """Hash every word of ``texts``; ``letters`` says which bytes belong to words."""
+def split(texts: pa.Array, letters: np.ndarray, fold: bool = True) -> Words:
+    """Hash every word of ``texts``; ``letters`` says which bytes belong to words. Without
+    ``fold``, words that differ in case are different."""
     data, offsets = text_bytes(texts)
     none = np.empty(0, np.int64)
     if not len(data):
         return Words(none.view(np.uint64), np.zeros(len(texts) + 1, np.int64), none, none)
-    data = LOWER[data]
+    data = LOWER[data] if fold else data
     inside = letters[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
@@ -126,3 +127,11 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
         runs += hashes[i : len(hashes) - size + 1 + i]
     runs = np.sort(mix(runs + np.uint64(size)))
     return runs[np.concatenate(([True], runs[1:] != runs[:-1]))]
+
+
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+    """Hashes of the runs of ``size`` words that begin at ``starts``; equal runs have equal ones."""
+    places = len(hashes) + 1
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * _power("up", places)[:-1])))
+    runs = (sums[starts + size] - sums[starts]) * _power("down", places)[starts]
+    return mix(runs + np.asarray(size, np.uint64))
