@@ -29,6 +29,13 @@ NOTICES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
 }
 
+# Words that follow "copyright" in the terms of licences, but not in the name of a holder.
+LEGAL = [
+    "and", "are", "disclaimer", "doctrines", "holders?", "if", "infringement", "interests?", "laws?", "licen[sc]es?",
+    "notices?", "of", "on", "or", "owners?", "ownership", "permission", "resulting", "statement", "the software",
+    "the library", "the program", "treaty",
+]
+
 END = "END OF TERMS AND CONDITIONS"
 
 # Words that may stand for one another in copies of a licence: found as, read as.
@@ -52,10 +59,17 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 
 
 def canonical(text: Column) -> Column:
-    """Lower case, without copyright lines, as words with one blank between them."""
+    """Lower case, without title, copyright lines and reserved rights, as words with one blank
+    between them."""
+    sign = r"copyright:?[ \t]*(\(c\)|©|[<\[]|[0-9])|\(c\)|©"
     # A line that names a holder; text that was wrapped before "copyright holders" is none.
-    holder = r"(?m)^[^\p{L}\p{N}(©\n]*(copyright[ \t]*(\(c\)|©|[<\[]|[0-9]{4})|\(c\)|©)[^\n]*$"
-    text = F.regexp_replace(F.lower(text), holder, " ")
+    holder = rf"(?m)^[^\p{{L}}\p{{N}}(©\n]*({sign}|copyright:?[ \t]+(?!({'|'.join(LEGAL)})\b)\p{{L}})[^\n]*$"
+    reserved = r"(?m)^[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*$"
+    # A short first line that ends with "license" or an abbreviation, if more text follows.
+    title = r"\A[^\p{L}\p{N}]*([\p{L}\p{N}.+-]+[ \t]+){1,6}licen[sc]e([ \t]*\([\p{L}\p{N} .+-]+\))?[^\p{L}\p{N}\n(]*\n(?=[^\p{L}\p{N}]*[\p{L}\p{N}])"
+    text = F.lower(text)
+    for line in (holder, reserved, title):
+        text = F.regexp_replace(text, line, " ")
     text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
     for found, read in SPELLINGS.items():
         text = F.replace(text, F.lit(found), F.lit(read))
