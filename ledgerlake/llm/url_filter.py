@@ -3,22 +3,18 @@
 Written rules decide the urls they fit. Frequent-pattern growth over urls with a known
 verdict finds combinations of url tokens that almost always mean a block; these decide
 the rest. The learned rules are matched through an inverted index: each is filed under
-its rarest token, so a url only meets rules that share a rare token with it.
+its rarest item, so a url only meets rules that share a rare item with it.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.frames import stored
+from ledgerlake.llm.frames import sized, stored
 
 BLOCKED = "verdict:block"
-# Tokens per url; it bounds the combinations that one url can have.
-PARTS = 7
 
 
 def url_host(url: Column) -> Column:
@@ -47,83 +43,94 @@ def fitting_rule(host: Column, path: Column, rules: list[str]) -> Column:
 
 
 def url_tokens(url: Column) -> Column:
-    """Up to seven tokens that say where in the url they stand: the last four parts of the
-    host, the first two of the path, and the first name in the query."""
-    host, path = F.reverse(F.split(url_host(url), r"\.")), F.split(url_path(url), "/")
-    query = F.regexp_extract(url, r"(?s)^[^?#]*\?([^=&#]+)", 1)
-    parts = [("host", i, F.get(host, F.lit(i))) for i in range(4)]
-    parts += [("path", i, F.get(path, F.lit(i))) for i in (1, 2)] + [("query", 1, query)]
-    return F.array_compact(F.array(*(F.when(x != "", F.concat(F.lit(f"{kind}{i}:"), x)) for kind, i, x in parts)))
-
-
-def mine_rules(
-    spark: SparkSession,
-    judged: DataFrame,
-    least_support: float = 0.001,
-    least_urls: int = 20,
-    least_confidence: float = 0.95,
-) -> DataFrame:
-    """Token combinations that mean a block.
+    """Every different part of a url: labels of the host with their place from the right, parts
+    of the path, and names in the query."""
+    host = F.transform(F.reverse(F.split(url_host(url), r"\.")), lambda x, i: F.when(x != "", F.concat(F.lit("host"), i, F.lit(":"), x)))
+    path = F.transform(F.split(url_path(url), "/"), lambda x: F.when(x != "", F.concat(F.lit("path:"), x)))
+    names = F.split(F.regexp_extract(url, r"(?s)^[^?#]*\?([^#]*)", 1), "&")
+    query = F.transform(F.transform(names, lambda x: F.split_part(x, F.lit("="), F.lit(1))), lambda x: F.when(x != "", F.concat(F.lit("query:"), x)))
+    return F.array_compact(F.array_distinct(F.concat(host, path, query)))
+
+
+def url_items(spark: SparkSession, urls: DataFrame, least_urls: int) -> DataFrame:
+    """What is worth combining in each url.
+
+    ``urls`` has different ``url`` and ``blocked`` (null: not judged). Tokens of fewer than
+    ``least_urls`` blocked urls can be in no rule and are left out. Tokens that stand in exactly
+    the same judged urls are one item, named by the first of them, so that long paths do not
+    multiply the combinations. Returns ``url, blocked, items``; urls without items are missing.
+    """
+    tokens = urls.select("url", "blocked", F.explode(url_tokens(F.col("url"))).alias("token"))
+    judged = tokens.where("blocked is not null").groupBy("token")
+    same = judged.agg(F.count("url").alias("n"), F.bit_xor(F.xxhash64("url")).alias("which"), F.count_if("blocked").alias("n_blocked"))
+    same = same.where(F.col("n_blocked") >= least_urls).groupBy("n", "which").agg(F.min("token").alias("item"), F.collect_list("token").alias("tokens"))
+    items = sized(stored(spark, same.select("item", F.explode("tokens").alias("token")), "items"))
+    sets = tokens.join(items, "token").groupBy("url", "blocked").agg(F.collect_set("item").alias("items"))
+    return stored(spark, sets, "urls")
+
 
-    ``judged`` has ``url`` and ``blocked``; a repeated url counts once. Returns ``tokens``,
-    ``confidence`` (share of the urls with these tokens that are blocked) and ``support``
-    (share of all judged urls that have them and are blocked). At least ``least_urls`` urls
-    must bear a rule out. There are at most 2^7 / ``least_support`` rules, whatever the
-    number of urls.
+def mine_rules(spark: SparkSession, judged: DataFrame, least_urls: int = 20, least_confidence: float = 0.95) -> DataFrame:
+    """Item combinations that mean a block.
+
+    ``judged`` has ``items`` and ``blocked`` of different urls. Returns ``items`` and
+    ``confidence``, the share of the urls with these items that are blocked. At least
+    ``least_urls`` blocked urls must have them, however many urls there are.
     """
-    baskets = judged.where("url is not null and blocked is not null").groupBy("url").agg(F.max("blocked").alias("blocked"))
-    items = F.concat(url_tokens(F.col("url")), F.when(F.col("blocked"), F.array(F.lit(BLOCKED))).otherwise(F.array()))
-    baskets = stored(spark, baskets.select(items.alias("items")), "baskets")
-    support = min(1.0, max(least_support, least_urls / max(baskets.count(), 1)))
+    marked = F.concat("items", F.when(F.col("blocked"), F.array(F.lit(BLOCKED))).otherwise(F.array()))
+    baskets = judged.select(marked.alias("items"))
+    # Half a url less, so that rounding cannot ask for one more.
+    support = min(1.0, (least_urls - 0.5) / max(baskets.count(), 1))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=least_confidence).fit(baskets)
     rules = model.associationRules.where(F.col("consequent")[0] == BLOCKED)
-    return stored(spark, rules.select(F.col("antecedent").alias("tokens"), "confidence", "support"), "rules")
+    return stored(spark, rules.select(F.col("antecedent").alias("items"), "confidence"), "rules")
 
 
 def inverted_index(rules: DataFrame) -> DataFrame:
-    """``token`` and the ``rules`` (token arrays) filed under it: each under its rarest token."""
-    uses = rules.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("token").alias("uses"))
+    """``item`` and a rule (``needed`` items) for each rule, filed under the item that fewest rules have."""
+    uses = rules.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("item").alias("uses"))
     return (
-        rules.select("tokens", F.explode("tokens").alias("token"))
-        .join(uses, "token")
-        .groupBy("tokens")
-        .agg(F.min(F.struct("uses", "token"))["token"].alias("token"))
-        .groupBy("token")
-        .agg(F.collect_list("tokens").alias("rules"))
+        rules.select("items", F.explode("items").alias("item"))
+        .join(uses, "item")
+        .groupBy("items")
+        .agg(F.min(F.struct("uses", "item"))["item"].alias("item"))
+        .select("item", F.col("items").alias("needed"))
     )
 
 
+def blocked_by_items(urls: DataFrame, index: DataFrame) -> DataFrame:
+    """The ``url`` of all ``urls`` (with ``items``) that have every item of a rule."""
+    met = urls.select("url", "items", F.explode("items").alias("item")).join(index, "item")
+    return met.where(F.size(F.array_except("needed", "items")) == 0).select("url").distinct()
+
+
 def judge_urls(
-    spark: SparkSession, pages: DataFrame, allow: list[str], block: list[str], url_col: str = "url"
+    spark: SparkSession, pages: DataFrame, allow: list[str], block: list[str], url_col: str = "url", least_urls: int = 20
 ) -> DataFrame:
     """``pages`` with ``host, path, rule`` and ``verdict`` (allow or block) appended.
 
     The longest fitting rule of both lists decides; ``rule`` names it. Other urls are blocked
-    if they have all tokens of a combination learned from the urls that rules decide, else
-    allowed. A null url or one without ``://`` has an empty host and path and is allowed.
-    Columns of ``pages`` that have one of these four names are replaced.
+    if they have all parts of a combination learned from the urls that rules decide, of which
+    ``least_urls`` or more must bear it out; else they are allowed. A null url or one without
+    ``://`` has an empty host and path and is allowed. Columns of ``pages`` that have one of
+    these four names are replaced.
     """
     names = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     url = F.col(f"`{url_col}`")
     host, path = url_host(url), url_path(url)
     rule = fitting_rule(host, path, [*allow, *block])
-    judged = pages.select(url.alias("url"), rule.isin(block).alias("blocked"))
-    index = F.broadcast(stored(spark, inverted_index(mine_rules(spark, judged)), "index"))
+    urls = pages.where(url.isNotNull()).select(url.alias("url"), rule.isin(block).alias("blocked")).distinct()
+    urls = url_items(spark, urls, least_urls)
+    index = stored(spark, inverted_index(mine_rules(spark, urls.where("blocked is not null"), least_urls)), "index")
+    met = stored(spark, blocked_by_items(urls.where("blocked is null"), sized(index)), "met")
+    met = sized(met.select(F.col("url").alias("__url"), F.lit(True).alias("__met")))
     rows = pages.select(
         F.struct(*(F.col(f"`{c}`") for c in names)).alias("page"),
+        url.alias("__page_url"),
         host.alias("host"),
         path.alias("path"),
         rule.alias("rule"),
-        url_tokens(url).alias("tokens"),
-    )
-    for i in range(PARTS):
-        filed = index.select(F.col("token").alias(f"token{i}"), F.col("rules").alias(f"rules{i}"))
-        rows = rows.join(filed, F.get("tokens", F.lit(i)) == F.col(f"token{i}"), "left")
-    met = [
-        F.coalesce(F.exists(f"rules{i}", lambda r: F.size(F.array_except(r, F.col("tokens"))) == 0), F.lit(False))
-        for i in range(PARTS)
-    ]
-    blocked = F.when(F.col("rule").isNotNull(), F.col("rule").isin(block)).otherwise(reduce(Column.__or__, met))
+    ).join(met, F.col("__page_url") == F.col("__url"), "left")
+    blocked = F.when(F.col("rule").isNotNull(), F.col("rule").isin(block)).otherwise(F.col("__met"))
     return rows.select(
         *(F.col("page").getField(c).alias(c) for c in names),
         "host",

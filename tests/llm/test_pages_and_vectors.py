@@ -1,7 +1,9 @@
 """Page and vector operators against brute force and round trips."""
 
 import io
+import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -88,3 +90,37 @@ def test_rules_and_learned_combinations(spark):
     assert len(found) == len(urls) + len(asked) + 1
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in found if r.url in asked} == asked
     assert url_filter.judge_urls(spark, pages.limit(0), ["com/"], []).count() == 0
+
+
+@pytest.mark.parametrize("others", [0, 30_000])
+def test_patterns_deep_in_a_url_are_learned_at_every_size(spark, others):
+    """Made-up urls; what stands in the third path part or second parameter decides."""
+    rows = [f"http://block{i % 7}.example/a{i}/b/casino/c{i}?x={i}" for i in range(25)]
+    rows += [f"http://block{i % 7}.example/q{i}?x={i}&track=1" for i in range(25)]
+    rows += [f"http://allow{i % 9}.example/a{i}/b/news/c{i}?x={i}&page=2" for i in range(60 + others)]
+    unseen = {
+        "http://new.test/1/2/3/casino": "block",
+        "http://new.test/1?a=1&b=2&track=9#x": "block",
+        "http://new.test/1/2/3/news": "allow",
+        "http://new.test/1?casino=1": "allow",
+    }
+    pages = spark.createDataFrame([(u,) for u in [*rows, *unseen]], "url string")
+    hosts = [f"allow{i}.example/" for i in range(9)], [f"block{i}.example/" for i in range(7)]
+    found = {r.url: r.verdict for r in url_filter.judge_urls(spark, pages, *hosts).collect() if r.url in unseen}
+    assert found == unseen
+
+
+def test_mined_rules_equal_counts(spark):
+    rng = random.Random(8)
+    urls = {f"http://{rng.choice('ab')}.{rng.choice('cd')}/{rng.choice('ef')}/{rng.choice('gh')}?{rng.choice('ij')}&{n}": None for n in range(400)}
+    urls = {u: ("e/g" in u or "b.c" in u) and rng.random() < 0.97 for u in urls}
+    rows = spark.createDataFrame(list(urls.items()), "url string, blocked boolean")
+    sets = url_filter.url_items(spark, rows, 20)
+    items = [(set(r["items"]), r.blocked) for r in sets.collect()]
+    counts = Counter()
+    for own, blocked in items:
+        for size in range(1, len(own) + 1):
+            for some in combinations(sorted(own), size):
+                counts[some, blocked] += 1
+    expected = {k for (k, blocked), n in counts.items() if blocked and n >= 20 and n / (n + counts[k, False]) >= 0.95}
+    assert {tuple(sorted(r["items"])) for r in url_filter.mine_rules(spark, sets).collect()} == expected and expected
