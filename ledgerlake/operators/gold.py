@@ -69,6 +69,12 @@ class GoldSpec:
         product-category masters, not by the number of till lines or products."""
         return "product_id" not in self.keys
 
+    @property
+    def periods(self) -> list[str]:
+        """The keys that a product-grain table is partitioned by, so that new lines of one
+        period leave the files of all others as they are. Bounded tables have none."""
+        return [] if self.bounded else [k for k in self.keys if k in ("year", "month", "iso_year", "iso_week")]
+
 
 def _spec(name, keys, measures, order, grain, limit=None):
     parsed = tuple((c[1:], True) if c.startswith("-") else (c, False) for c in order)
@@ -264,14 +270,21 @@ def table_groups(base: DataFrame, spec: GoldSpec | str) -> DataFrame:
     return base.select(*[_base_key(k).alias(k) for k in spec.keys]).distinct()
 
 
-def in_groups(base: DataFrame, groups: DataFrame, spec: GoldSpec | str) -> DataFrame:
-    """Rows of a table's base grain that belong to one of ``groups`` (null equals null)."""
-    spec = GOLD_SPECS[spec] if isinstance(spec, str) else spec
-    named = groups.select(*[F.col(k).alias(f"_{k}") for k in spec.keys])
-    same = [_base_key(k).eqNullSafe(F.col(f"_{k}")) for k in spec.keys]
+def in_groups(base: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows of a base grain that belong to one of ``groups``, which has some keys of an
+    aggregate table (null equals null)."""
+    named = groups.select(*[F.col(k).alias(f"_{k}") for k in groups.columns])
+    same = [_base_key(k).eqNullSafe(F.col(f"_{k}")) for k in groups.columns]
     return base.join(named, same, "left_semi")
 
 
+def by_date(base: DataFrame) -> DataFrame:
+    """Base state ready for writing: months stay together and each file is in the order of
+    dates, so that a reader of some dates skips the rest."""
+    months = base.withColumn("_month", F.trunc("date", "month")).hint("rebalance", "grain", "_month").drop("_month")
+    return months.sortWithinPartitions("grain", "date")
+
+
 def _grouping_id(cols: tuple[str, ...]) -> int:
     """grouping_id() value of a grouping set: one bit per base column, most
     significant first, set when the column is aggregated away."""
@@ -340,15 +353,16 @@ def arrange_for_write(df: DataFrame, spec: GoldSpec | str) -> DataFrame:
     """The table ready for writing in its order.
 
     A bounded table (a few rows per day, region or category) becomes one sorted
-    file. A product-grain table, which grows with the assortment and can be as large
-    as the fact table, is sorted within each of its files: a global sort would add
-    a sampling pass and a second full shuffle for an order that is not part of the
-    result.
+    file; only its finished rows go to a single task. A product-grain table, which grows
+    with the assortment and can be as large as the fact table, is partitioned by its
+    periods, and large periods are split over several files, each sorted by itself.
     """
     spec = GOLD_SPECS[spec] if isinstance(spec, str) else spec
     if spec.bounded:
-        return df.coalesce(1).sortWithinPartitions(*write_order(spec))
-    return df.sortWithinPartitions(*write_order(spec))
+        return df.repartition(1).sortWithinPartitions(*write_order(spec))
+    if not _same_grouping(spec):  # else the rows are still in the order of the base state
+        df = df.hint("rebalance", *spec.periods)
+    return df.sortWithinPartitions(*spec.periods, *write_order(spec))
 
 
 def reconcile_totals(enriched: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:

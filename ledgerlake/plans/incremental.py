@@ -2,7 +2,9 @@
 
 The new lines become a delivery of their own in the raw and the enriched table. Of each
 aggregate table only the groups that hold a new line are computed again, from the base
-state: sums of all earlier lines, and of the new ones. All other rows are carried over.
+state: sums of all earlier lines, and of the new ones. Product tables, which can be as large
+as the till lines, are partitioned by period, and only periods with new lines are written;
+the other tables are small and written whole.
 """
 
 from __future__ import annotations
@@ -17,8 +19,8 @@ from ledgerlake.functions.calendar import wall_clock
 from ledgerlake.functions.money import cents_to_amount, sum_cents
 from ledgerlake.operators import gold, silver
 from ledgerlake.plans import refresh
-from ledgerlake.sources import sinks, storage
-from ledgerlake.sources.landing import DELIVERY, REFRESHED, read_landing, table_path
+from ledgerlake.sources import exports, sinks, storage
+from ledgerlake.sources.landing import DELIVERY, read_landing
 
 SUMMARY_DDL = "table_name string, num_rows bigint, changed_rows bigint, total_sales double"
 
@@ -53,35 +55,58 @@ def add_new_lines(spark: SparkSession, landing_dir: str, zone_root: str, since:
     masters = [spark.read.parquet(refresh.location(zones, job)) for job in ("silver_stores", "silver_products")]
     new = _deliver(spark, silver.enrich_transactions(new, *masters), enriched, delivery)
 
-    # Sums of what came after the refresh, whose own sums are in the base state.
-    later = spark.read.parquet(enriched).where(F.col(DELIVERY) != REFRESHED.partition("=")[2])
-    states = {}
-    for label, lines in (("later", later), ("new", new)):
-        path = table_path(zones.work, f"sales_base_{label}")
-        sinks.write_parquet(gold.base_state(lines), path, level=refresh.REFRESH_LEVEL)
-        states[label] = spark.read.parquet(path)
+    # The new lines' sums join those of the refresh and of earlier deliveries.
+    state = f"{refresh.location(zones, 'sales_base_state')}/{delivery}"
+    sinks.write_parquet(gold.by_date(gold.base_state(new)), state, level=refresh.REFRESH_LEVEL, partition_by=["grain"])
 
     def update(spec: gold.GoldSpec) -> tuple:
-        path = refresh.location(zones, spec.name)
-        later, new = (states[x].where(F.col("grain") == spec.grain).drop("grain") for x in ("later", "new"))
-        base = refresh.read_base_grain(spark, zones, spec.grain).unionByName(later)
-        groups, table = gold.table_groups(new, spec), spark.read.parquet(path)
-        same = [table[k].eqNullSafe(groups[k]) for k in spec.keys]
-        if spec.limit is None:
-            changed = gold.aggregate_base(gold.merge_base(gold.in_groups(base, groups, spec)), spec)
-            table = table.join(groups, same, "left_anti").unionByName(changed)
-        else:  # a group that was not among the first may be now
-            table = gold.aggregate_base(gold.merge_base(base), spec)
+        base = refresh.read_base_grain(spark, zones, spec.grain)
+        added = spark.read.schema(f"{gold.BASE_DDL}, grain string").parquet(state).where(F.col("grain") == spec.grain)
+        groups = gold.table_groups(added, spec)
+        change = _replace_periods if spec.periods else _replace_table
+        changed = change(spark, zones, spec, base, groups)
         value = "sales" if "sales" in spec.measures else "total_sales"
-        total = {"total_sales": cents_to_amount(sum_cents(value))}
-        written = sinks.write_parquet(
-            gold.arrange_for_write(table, spec), path, level=refresh.REFRESH_LEVEL, measures=total
-        )
-        table = spark.read.parquet(path)
-        same = [table[k].eqNullSafe(groups[k]) for k in spec.keys]
-        return spec.name, written.num_rows, table.join(groups, same, "left_semi").count(), written.metrics["total_sales"]
+        table = exports.read_aggregate(spark, zones.aggregated, spec.name)
+        num_rows, total = table.agg(F.count(F.lit(1)), cents_to_amount(sum_cents(value))).first()
+        return spec.name, num_rows, changed, total
 
     built = [spec for spec in gold.GOLD_SPECS.values() if storage.exists(spark, refresh.location(zones, spec.name))]
     with ThreadPoolExecutor(max_workers=refresh.MAX_CONCURRENT_WRITES) as pool:
         rows = list(pool.map(update, built))
     return spark.createDataFrame(rows, SUMMARY_DDL)
+
+
+def _replace_periods(
+    spark: SparkSession, zones: refresh.Zones, spec: gold.GoldSpec, base: DataFrame, groups: DataFrame
+) -> int:
+    """Write the periods of a product table that ``groups`` are in; return the changed rows.
+
+    Only the years of these periods are read from the base state.
+    """
+    periods = groups.select(*spec.periods).distinct().collect()
+    if not periods:
+        return 0
+    touched = spark.createDataFrame(periods, ", ".join(f"{k} int" for k in spec.periods))
+    rows = gold.in_groups(base.where(F.col("year").isin(sorted({p[0] for p in periods}))), F.broadcast(touched))
+    table = gold.arrange_for_write(gold.aggregate_base(gold.merge_base(rows), spec), spec)
+    sinks.replace_partitions(table, refresh.location(zones, spec.name), spec.periods, level=refresh.REFRESH_LEVEL)
+    return groups.count()
+
+
+def _replace_table(
+    spark: SparkSession, zones: refresh.Zones, spec: gold.GoldSpec, base: DataFrame, groups: DataFrame
+) -> int:
+    """Write a bounded table anew with the ``groups`` computed again; return the changed rows."""
+    table = exports.read_aggregate(spark, zones.aggregated, spec.name)
+
+    def same():
+        return [table[k].eqNullSafe(groups[k]) for k in spec.keys]
+
+    if spec.limit is None:
+        changed = gold.aggregate_base(gold.merge_base(gold.in_groups(base, groups)), spec)
+        table = table.join(groups, same(), "left_anti").unionByName(changed)
+    else:  # a group that was not among the first may be now
+        table = gold.aggregate_base(gold.merge_base(base), spec)
+    sinks.write_parquet(gold.arrange_for_write(table, spec), refresh.location(zones, spec.name), level=refresh.REFRESH_LEVEL)
+    table = exports.read_aggregate(spark, zones.aggregated, spec.name)
+    return table.join(groups, same(), "left_semi").count()

@@ -28,6 +28,7 @@ from ledgerlake.operators import gold, quality, silver
 from ledgerlake.plans.common import enriched_from_landing
 from ledgerlake.sources import sinks, storage
 from ledgerlake.sources.landing import (
+    DELIVERY,
     REFRESHED,
     landed_as_found,
     read_deliveries,
@@ -37,7 +38,7 @@ from ledgerlake.sources.landing import (
 )
 
 # Bump when a job's logic changes, so resumed runs rebuild its tables.
-JOB_VERSION = "4"
+JOB_VERSION = "5"
 METRICS_DDL = "layer string, table_name string, num_rows bigint, total_sales double, avg_daily_sales double"
 LANDING_NAMES = ("stores", "products", "pos_transactions")
 # Independent tables of one stage are written by concurrent Spark jobs, so small
@@ -249,9 +250,10 @@ class Refresh:
             "sales_base_state",
             "work",
             ["silver_transactions"] if lines is None else [],
-            lambda: gold.base_state(read_enriched(self.spark, self.zones) if lines is None else lines, grains),
+            lambda: gold.by_date(gold.base_state(read_enriched(self.spark, self.zones) if lines is None else lines, grains)),
             partition_by=["grain"],
             extra_fingerprint=",".join(grains),
+            subfolder=REFRESHED,
         )
         steps = []
         for name in tables:
@@ -272,7 +274,7 @@ class Refresh:
 
             steps.append(
                 lambda name=name, build=build, measures=measures: self._step(
-                    name, "gold", ["sales_base_state"], build, measures
+                    name, "gold", ["sales_base_state"], build, measures, gold.GOLD_SPECS[name].periods
                 )
             )
         self._concurrently(steps)
@@ -345,12 +347,11 @@ def require_landing(spark: SparkSession, landing_dir: str) -> None:
 
 
 def read_base_grain(spark: SparkSession, zones: Zones, grain: str) -> DataFrame:
-    """One grain's partition of the base state, read from its own folder so a table
-    lists only its files; a grain with no rows gives an empty table."""
-    folder = f"{location(zones, 'sales_base_state')}/grain={grain}"
-    if storage.exists(spark, folder):
-        return spark.read.parquet(folder)
-    return spark.createDataFrame([], gold.BASE_DDL)
+    """One grain of the base state, of the refresh and of all later deliveries. It is read
+    from its own folders, so a table lists only its files; a grain with no rows gives an
+    empty table."""
+    folders = storage.matching(spark, f"{location(zones, 'sales_base_state')}/{DELIVERY}=*/grain={grain}")
+    return spark.read.schema(gold.BASE_DDL).parquet(*folders) if folders else spark.createDataFrame([], gold.BASE_DDL)
 
 
 def received_until(spark: SparkSession, zones: Zones) -> datetime | None:

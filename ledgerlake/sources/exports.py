@@ -20,11 +20,17 @@ def _missing(err: AnalysisException) -> bool:
     return err.getCondition() == "PATH_NOT_FOUND"
 
 
+def read_aggregate(spark: SparkSession, aggregated_dir: str, name: str) -> DataFrame:
+    """An aggregate table with its declared columns, however it is partitioned."""
+    declared = schemas.struct(gold.gold_schema_ddl(name))
+    return spark.read.schema(declared).parquet(table_path(aggregated_dir, name)).select(*declared.fieldNames())
+
+
 def load_or_empty(spark: SparkSession, aggregated_dir: str, name: str) -> DataFrame:
     """An aggregate table, or zero rows with its declared columns when it has not
     been built. Any other read failure is raised."""
     try:
-        return spark.read.parquet(table_path(aggregated_dir, name))
+        return read_aggregate(spark, aggregated_dir, name)
     except AnalysisException as err:
         if not _missing(err):
             raise
@@ -39,14 +45,14 @@ def export_csv(spark: SparkSession, aggregated_dir: str, export_dir: str) -> Dat
     each is written as a single sorted file. Returns (table_name, num_rows).
     """
     try:
-        spark.read.parquet(table_path(aggregated_dir, "sales_by_region"))
+        read_aggregate(spark, aggregated_dir, "sales_by_region")
     except AnalysisException as err:
         if _missing(err):
             return spark.createDataFrame([], EXPORT_DDL)
         raise
     rows = []
     for name in EXPORTED_TABLES:
-        table = spark.read.parquet(table_path(aggregated_dir, name))
+        table = read_aggregate(spark, aggregated_dir, name)
         obs = Observation(f"csv-{name}-{uuid.uuid4().hex}")
         ordered = gold.sort_for_write(table, name).coalesce(1)
         (

@@ -71,6 +71,21 @@ def write_parquet(
     return WriteResult(path, int(metrics.pop("num_rows")), metrics)
 
 
+def replace_partitions(
+    df: DataFrame, path: str, partition_by: list[str], codec: str = DEFAULT_CODEC, level: int | None = DEFAULT_LEVEL
+) -> list[str]:
+    """Replace those partitions of the table at ``path`` that ``df`` has rows of; return them.
+
+    ``df`` must have all rows of each. No other file of the table is touched.
+    """
+    spark, staged = df.sparkSession, storage.staging_path(path)
+    try:
+        _writer(df, codec, level, partition_by).parquet(staged)
+        return storage.put_partitions_in_place(spark, staged, path, MARKER)
+    finally:
+        storage.discard(spark, staged)
+
+
 def write_marker(spark: SparkSession, path: str, fingerprint: str, num_rows: int, metrics: dict) -> None:
     """Record that the table at ``path`` is complete."""
     row = {"fingerprint": fingerprint, "num_rows": int(num_rows)}

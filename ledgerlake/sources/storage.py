@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern with ``*``."""
+    fs, hpath = _fs_and_path(spark, pattern)
+    return sorted(str(status.getPath()) for status in fs.globStatus(hpath) or [])
+
+
 # Tables that this process put in place; only these are deleted when they are replaced.
 _placed: set[str] = set()
 
@@ -33,18 +39,25 @@ def staging_path(path: str) -> str:
     return f"{parent}/_next/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def put_in_place(spark: SparkSession, staged: str, path: str) -> None:
+def replaced_path(path: str) -> str:
+    """A new place beside the table at ``path`` for its earlier version."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/_replaced/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def put_in_place(spark: SparkSession, staged: str, path: str, replaced: str | None = None) -> None:
     """Make the finished folder ``staged`` the table at ``path``.
 
-    The earlier version moves to the hidden folder ``_replaced`` beside it. It stays there
-    for readers that still use it and for going back, unless this process wrote it too.
+    The earlier version moves to ``replaced``, by default below the hidden folder
+    ``_replaced`` beside it. It stays there for readers that still use it and for going
+    back, unless this process wrote it too.
     """
     path = path.rstrip("/")
     fs, target = _fs_and_path(spark, path)
-    parent, _, name = path.rpartition("/")
     make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    old = make(f"{parent}/_replaced/{name}-{uuid.uuid4().hex[:12]}")
+    old = make(replaced or replaced_path(path))
     had = fs.exists(target)
+    fs.mkdirs(target.getParent())
     if had:
         fs.mkdirs(old.getParent())
         if not fs.rename(target, old):
@@ -58,6 +71,31 @@ def put_in_place(spark: SparkSession, staged: str, path: str) -> None:
     _placed.add(path)
 
 
+def _partitions(fs, folder) -> list:
+    """The innermost ``column=value`` folders below ``folder``."""
+    inner = [s.getPath() for s in fs.listStatus(folder) if s.isDirectory() and "=" in s.getPath().getName()]
+    return [leaf for path in inner for leaf in _partitions(fs, path)] if inner else [folder]
+
+
+def put_partitions_in_place(spark: SparkSession, staged: str, path: str, marker: str) -> list[str]:
+    """Put every partition of the finished table ``staged`` in place of the same partition of
+    the table at ``path``, and leave the files of all other partitions alone.
+
+    The table's completion ``marker`` goes first, as the table is no longer what it vouches
+    for. Returns the partitions. If this stops part way, repeat the write.
+    """
+    fs, root = _fs_and_path(spark, staged)
+    old, make = replaced_path(path), spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    if fs.exists(make(f"{path}/{marker}")):
+        fs.mkdirs(make(old))
+        fs.rename(make(f"{path}/{marker}"), make(f"{old}/{marker}"))
+    top = fs.getFileStatus(root).getPath()
+    found = [str(top.toUri().relativize(leaf.toUri()).getPath()).rstrip("/") for leaf in _partitions(fs, top) if leaf != top]
+    for part in found:
+        put_in_place(spark, f"{staged}/{part}", f"{path}/{part}", f"{old}/{part}")
+    return found
+
+
 def discard(spark: SparkSession, staged: str) -> None:
     """Delete a folder from ``staging_path`` whose write failed."""
     fs, path = _fs_and_path(spark, staged)

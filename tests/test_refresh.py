@@ -13,7 +13,7 @@ from ledgerlake.operators import gold, quality
 from ledgerlake.plans import incremental, jobs, refresh
 from ledgerlake.plans.common import enriched_from_landing
 from ledgerlake.sources import exports, sinks
-from ledgerlake.sources.landing import read_deliveries, read_landing
+from ledgerlake.sources.landing import REFRESHED, read_deliveries, read_landing
 
 from .conftest import assert_same_rows
 
@@ -26,6 +26,9 @@ def refreshed(spark, sf001):
 
 
 def _rows(spark, path):
+    folder, _, name = path.rpartition("/")
+    if folder.endswith("/aggregated"):
+        return exports.read_aggregate(spark, folder, name.removesuffix(".parquet")).collect()
     return spark.read.parquet(path).collect()
 
 
@@ -151,7 +154,8 @@ def test_a_refresh_stops_at_a_wrong_landing_column(spark, sf0001, tmp_path, chan
 def test_a_refresh_of_one_table_builds_one_grain(spark, sf0001, tmp_path):
     zones = refresh.Zones(str(tmp_path / "zones"))
     refresh.full_refresh(spark, sf0001, zones.root, gold_tables=["sales_daily"])
-    grains = [f for f in os.listdir(refresh.location(zones, "sales_base_state")) if f.startswith("grain=")]
+    state = f"{refresh.location(zones, 'sales_base_state')}/{REFRESHED}"
+    grains = [f for f in os.listdir(state) if f.startswith("grain=")]
     assert grains == [f"grain={gold.GOLD_SPECS['sales_daily'].grain}"]
 
 
@@ -207,3 +211,30 @@ def test_new_lines_are_folded_into_all_tables(spark, level, tmp_path, request):
             assert row["changed_rows"] == gold.aggregate_lines(new, name).count()
     with pytest.raises(ValueError):
         incremental.add_new_lines(spark, landing, zones.root, nights[0])
+
+
+def test_new_lines_leave_the_files_of_other_months_alone(spark, sf0001, tmp_path):
+    landing, zones = str(tmp_path / "landing"), refresh.Zones(str(tmp_path / "zones"))
+    lines, night = read_landing(spark, sf0001, "pos_transactions"), dt.datetime(2026, 3, 1)
+    for name in ("stores", "products"):
+        read_landing(spark, sf0001, name).write.parquet(f"{landing}/{name}.parquet")
+    target = f"{landing}/pos_transactions.parquet"
+    lines.where(F.col("received_at") < F.lit(night)).write.parquet(target)
+    refresh.full_refresh(spark, landing, zones.root)
+
+    def files(name):
+        top = refresh.location(zones, name)
+        return {os.path.relpath(f"{d}/{f}", top) for d, _, names in os.walk(top) for f in names if f.endswith(".parquet")}
+
+    before = {name: files(name) for name, spec in gold.GOLD_SPECS.items() if spec.periods}
+    assert len(before) == 4
+    new = lines.where("year(transaction_datetime) = 2024 and month(transaction_datetime) = 12")
+    new.withColumn("received_at", F.lit(night)).write.mode("append").parquet(target)
+    incremental.add_new_lines(spark, landing, zones.root, night)
+    enriched = enriched_from_landing(spark, landing)
+    for name, old in before.items():
+        changed = {os.path.dirname(f) for f in old ^ files(name)}
+        weeks = {f"iso_year=2024/iso_week={w}" for w in (1, 48, 49, 50, 51, 52)}
+        touched = {"sales_yearly_top_products": {"year=2024"}, "sales_weekly_top_products": weeks}
+        assert changed and changed <= touched.get(name, {"year=2024/month=12"})
+        assert_same_rows(_rows(spark, refresh.location(zones, name)), gold.aggregate_lines(enriched, name).collect())
