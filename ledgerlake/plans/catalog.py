@@ -9,11 +9,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans import analyses, generation, jobs, reports, sales, steps
+from ledgerlake.plans import analyses, generation, history, jobs, reports, sales, steps
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
 PLANS: dict[str, Plan] = {
+    "daily_sales_versions": history.daily_sales_versions,
+    "date_range_report": history.date_range_report,
+    "date_range_best_sellers": history.date_range_best_sellers,
     "silver_stores": sales.silver_stores,
     "silver_products": sales.silver_products,
     "silver_transactions": sales.silver_transactions,

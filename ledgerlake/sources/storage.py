@@ -93,7 +93,7 @@ def put_partitions_in_place(spark: SparkSession, staged: str, path: str, marker:
     found = [str(top.toUri().relativize(leaf.toUri()).getPath()).rstrip("/") for leaf in _partitions(fs, top) if leaf != top]
     for part in found:
         put_in_place(spark, f"{staged}/{part}", f"{path}/{part}", f"{old}/{part}")
-    return found
+    return sorted(found)
 
 
 def discard(spark: SparkSession, staged: str) -> None:

@@ -163,7 +163,16 @@ def test_current_state_is_kept_by_merging(spark, sf0001, tmp_path):
     lines, path = read_landing(spark, sf0001, "pos_transactions"), str(tmp_path / "current.parquet")
     for part in ("received_at < '2023-01-01'", "received_at >= '2023-01-01'", "received_at >= '2023-01-01'"):
         jobs.merge_into_current(spark, lines.where(part), path)
-    assert_same_rows(_rows(spark, path), quality.latest_per_transaction(lines).collect())
+    assert_same_rows(jobs.read_current(spark, path).collect(), quality.latest_per_transaction(lines).collect())
+
+
+def test_merging_leaves_blocks_without_new_lines_alone(spark, sf0001, tmp_path):
+    lines, path = read_landing(spark, sf0001, "pos_transactions"), str(tmp_path / "current.parquet")
+    assert len(jobs.merge_into_current(spark, lines.where("quantity != 2"), path, 1000)) >= 6
+    new = lines.where("transaction_id between 2500 and 2600 or transaction_id = 4000")
+    assert jobs.merge_into_current(spark, new, path, 1000) == ["id_block=2", "id_block=4"]
+    expected = quality.latest_per_transaction(lines.where("quantity != 2").union(new))
+    assert_same_rows(jobs.read_current(spark, path).collect(), expected.collect())
 
 
 def test_aggregates_without_copies_of_the_lines(spark, sf0001, tmp_path):
