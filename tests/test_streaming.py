@@ -5,12 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import gold, silver
-from ledgerlake.plans import refresh
+from ledgerlake.plans import reference_sql, refresh
 from ledgerlake.sources import till_feed
 from ledgerlake.sources.landing import read_deliveries, read_landing
-from ledgerlake.streaming import jobs
+from ledgerlake.streaming import corrections, jobs
 
-from .conftest import assert_same_rows
+from .conftest import assert_same_rows, duck_for
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +90,38 @@ def test_a_stream_goes_on_after_a_refresh(spark, sf0001, tmp_path):
     expected = silver.enrich_transactions(lines, *masters)
     assert 0 < before < expected.count()
     assert_same_rows(refresh.read_enriched(spark, zones).select(*expected.columns).collect(), expected.collect())
+
+
+@pytest.mark.parametrize("reverse", [False, True])
+def test_corrections_replace_what_they_correct(spark, sf0001, masters, tmp_path, reverse):
+    """Also when lines arrive in the wrong order, and when a batch is repeated after a crash."""
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "ck"))
+    tx = read_landing(spark, sf0001, "pos_transactions")
+    moved = tx.where("transaction_id % 9 = 0").select(
+        "transaction_id",
+        F.when(F.col("transaction_id") % 2 == 0, F.lit(-1)).otherwise(F.col("store_id")).alias("store_id"),
+        "product_id",
+        F.expr("transaction_datetime + interval 3 days").alias("transaction_datetime"),
+        *("quantity", "discount_percent", "payment_method"),
+        F.expr("received_at + interval 200 days").alias("received_at"),
+    )
+    tx = tx.union(moved)
+    folder = str(tmp_path / "tables")
+    for name in ("stores", "products"):
+        read_landing(spark, sf0001, name).coalesce(1).write.parquet(f"{folder}/{name}")
+    tx.coalesce(1).write.parquet(f"{folder}/pos_transactions")
+    waves = _two_waves(tx, landing, "received_at", "2023-06-30 00:00:00")
+    for deliver in waves[::-1] if reverse else waves:
+        deliver()
+        corrections.start_corrected_daily_sales(spark, landing, *masters, out, checkpoint).awaitTermination()
+    found = corrections.corrected_daily_sales(spark, out).collect()
+    con = duck_for(folder)
+    for name in ("stores", "products", "pos_transactions"):
+        con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}/*.parquet')")
+    assert_same_rows(found, con.execute(reference_sql.load("corrected_daily_sales")).fetchall())
+
+    last = max(int(f.name) for f in (tmp_path / "ck" / "commits").iterdir() if f.name.isdigit())
+    (tmp_path / "ck" / "commits" / str(last)).unlink()
+    (tmp_path / "ck" / "commits" / f".{last}.crc").unlink(missing_ok=True)
+    corrections.start_corrected_daily_sales(spark, landing, *masters, out, checkpoint).awaitTermination()
+    assert_same_rows(corrections.corrected_daily_sales(spark, out).collect(), found)
