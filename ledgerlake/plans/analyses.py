@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import analytics, gold, quality, silver
+from ledgerlake.operators.uploads import missing_upload_gaps as find_gaps
 from ledgerlake.plans.common import enriched_from_landing, landing
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources.landing import landing_tables
@@ -76,6 +77,11 @@ def cleaning_loss_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
+def missing_upload_gaps(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Runs of days on which a store's till lines never arrived."""
+    return find_gaps(landing(spark, landing_dir, "pos_transactions"))
+
+
 def duplicate_lines_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Transaction ids landed more than once: re-deliveries against corrections."""
     return quality.duplicate_lines_report(landing(spark, landing_dir, "pos_transactions"))

@@ -17,6 +17,7 @@ PLANS: dict[str, Plan] = {
     "daily_sales_versions": history.daily_sales_versions,
     "date_range_report": history.date_range_report,
     "date_range_best_sellers": history.date_range_best_sellers,
+    "missing_upload_gaps": analyses.missing_upload_gaps,
     "silver_stores": sales.silver_stores,
     "silver_products": sales.silver_products,
     "silver_transactions": sales.silver_transactions,
