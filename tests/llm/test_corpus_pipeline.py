@@ -7,7 +7,8 @@ import pytest
 import corpus_pipeline
 from ledgerlake.llm.frames import stored
 
-COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, id string, language string"
+COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, id string, language string, score double, rejected string, dropped_lines string"
+OTHERS = ("mine", "mine", 0.25, "mine", "mine")
 BENCHMARK = "which of these ten words stands at the end of it"
 
 
@@ -29,7 +30,7 @@ def rows():
         (203, "123 !!", None, None),
         (204, f"{plain[2][1][:60]} {BENCHMARK} {plain[4][1][:60]}", "en", None),
     ]
-    return [(*r, len(r[1] or ""), "mine", "mine") for r in plain + odd]
+    return [(*r, len(r[1] or ""), *OTHERS) for r in plain + odd]
 
 
 def stages(spark, docs, folder):
@@ -44,7 +45,8 @@ def test_stages(spark, rows, tmp_path):
     kept = {}
     for name, found in stages(spark, docs, str(tmp_path)):
         kept[name] = sorted(r.doc_id for r in found.select("doc_id").collect())
-        assert name == "packing" or found.columns == docs.columns
+        if name != "packing":
+            assert found.columns == docs.columns and {tuple(r)[5:] for r in found.collect()} == {OTHERS}
     assert kept["language"] == kept["lines"] == sorted([*range(100), 1, 200, 204])
     assert kept["near_duplicates"] == [*range(100), 204]
     assert kept["benchmark"] == kept["packing"] == [*range(100)]
