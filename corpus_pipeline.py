@@ -20,16 +20,30 @@ from ledgerlake.llm.packing import pack_documents
 from ledgerlake.llm.queries import held_out, table, tokenizer_file
 
 
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """Only the ``used`` columns, and all others as one, where no operator can replace them."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(*rest).alias("others"))
+
+
+def put_back(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, after ``set_aside``."""
+    own = found.schema["others"].dataType.names
+    return found.select(*(F.col("others").getField(c).alias(c) if c in own else F.col(c) for c in docs.columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters or in no language that the labelled ones have."""
     model = train(*labelled_sample(docs.where(~held_out())))
-    return identify_language(spark, docs, model).where("not rejected").select(docs.columns)
+    return put_back(identify_language(spark, set_aside(docs, "text"), model).where("not rejected"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take out lines that a source repeats, and documents of which nothing else is left."""
-    found = drop_boilerplate(spark, docs).where("dropped_lines = 0 or trim(text) != ''")
-    return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Take out lines that a source repeats, all but the first time, and documents of which
+    nothing else is left."""
+    found = drop_boilerplate(spark, set_aside(docs, "doc_id", "source", "text", "n_chars"), keep_first=True)
+    found = found.where("dropped_lines = 0 or trim(text) != ''")
+    return put_back(found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
