@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans import analyses, generation, history, jobs, reports, sales, steps
+from ledgerlake.plans import analyses, compaction, generation, history, jobs, reports, sales, steps
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
@@ -18,6 +18,7 @@ PLANS: dict[str, Plan] = {
     "date_range_report": history.date_range_report,
     "date_range_best_sellers": history.date_range_best_sellers,
     "missing_upload_gaps": analyses.missing_upload_gaps,
+    "compact_enriched_table": compaction.compact_enriched_table,
     "silver_stores": sales.silver_stores,
     "silver_products": sales.silver_products,
     "silver_transactions": sales.silver_transactions,

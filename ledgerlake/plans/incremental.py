@@ -46,9 +46,10 @@ def add_new_lines(spark: SparkSession, landing_dir: str, zone_root: str, since:
     raw, enriched = (refresh.location(zones, job) for job in ("bronze_transactions", "silver_transactions"))
     delivery = f"{DELIVERY}=since-{since:%Y%m%dT%H%M%S.%f}"
     start = wall_clock(since)
-    others = spark.read.parquet(raw).where(F.col(DELIVERY) != delivery.partition("=")[2])
-    if not others.where(F.col("received_at") >= start).isEmpty():
-        raise ValueError(f"the zones already hold till lines received at or after {since}")
+    for table in (raw, enriched):  # a compaction makes a delivery part of the refresh
+        others = spark.read.parquet(table).where(F.col(DELIVERY) != delivery.partition("=")[2])
+        if not others.where(F.col("received_at") >= start).isEmpty():
+            raise ValueError(f"the zones already hold till lines received at or after {since}")
 
     new = read_landing(spark, landing_dir, "pos_transactions").where(F.col("received_at") >= start)
     new = _deliver(spark, new, raw, delivery)
