@@ -23,35 +23,58 @@ from ledgerlake.llm.frames import pick, stored
 SHARD_BYTES = 1 << 22
 # Benchmark text searched in one pass; more is searched in further passes.
 BLOCK_BYTES = 16 << 20
+PHRASES_AT_ONCE = 1 << 17
 
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _SCHEMA = "id {id}, text string, n_words long, n_hit long, items array<string>, spans array<struct<start:int,end:int>>"
 
 
+@dataclass
+class PhraseSet:
+    """Distinct phrases of one length: where each starts in the benchmark's words, and the
+    items that have it, ``items[first[i]:first[i + 1]]`` for phrase ``i``."""
+
+    length: int
+    starts: np.ndarray
+    first: np.ndarray
+    items: np.ndarray
+
+
 @dataclass
 class Phrases:
     """Distinct windows of benchmark items as word numbers, grouped by length."""
 
     vocabulary: np.ndarray  # sorted word hashes; the word at place i has number i + 1
-    by_length: list[tuple[np.ndarray, list[np.ndarray]]]  # phrases, and the items of each
+    numbers: np.ndarray  # all words of all items
+    sets: list[PhraseSet]  # shortest first
     items: np.ndarray
 
 
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, and how many each text has."""
+    found = [words.split(texts.slice(a, b - a), words.ALPHANUMERIC) for a, b in words.slices(texts)]
+    if not found:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    return np.concatenate([f.hashes for f in found]), np.concatenate([np.diff(f.first) for f in found])
+
+
 def phrases_of(ids: list[str], texts: list[str | None], window: int) -> Phrases:
     """Every run of ``window`` words of each text; a shorter text is one phrase."""
-    names, owner = np.unique(np.array(ids, dtype=object), return_inverse=True) if ids else (np.array([]), [])
-    found = words.split(pa.array(texts, pa.string()), words.ALPHANUMERIC)
-    vocabulary, numbers = np.unique(found.hashes, return_inverse=True)
-    owners: dict[tuple, set] = {}
-    for item, a, b in zip(owner, found.first, found.first[1:]):
-        own = tuple((numbers[a:b] + 1).tolist())
-        for i in range(max(1, len(own) - window + 1) if own else 0):
-            owners.setdefault(own[i : i + window], set()).add(item)
-    by_length = []
-    for length in sorted({len(p) for p in owners}):
-        same = [p for p in owners if len(p) == length]
-        by_length.append((np.array(same, np.int64), [np.array(sorted(owners[p])) for p in same]))
-    return Phrases(vocabulary, by_length, names)
+    names, owner = np.unique(np.array(ids, dtype=object), return_inverse=True) if ids else (np.array([]), np.empty(0, np.int64))
+    hashes, sizes = _hashed_words(pa.array(texts, pa.string()))
+    vocabulary, numbers = np.unique(hashes, return_inverse=True)
+    begins = np.cumsum(sizes) - sizes
+    lengths = np.minimum(sizes, window)
+    sets = []
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        own = np.flatnonzero(lengths == length)
+        n = sizes[own] - length + 1
+        starts = np.arange(n.sum()) + np.repeat(begins[own] - np.cumsum(n) + n, n)
+        _, one, phrase = np.unique(words.run_hashes(hashes, starts, length), return_index=True, return_inverse=True)
+        pairs = np.unique(phrase * len(names) + np.repeat(owner[own], n))
+        first = np.searchsorted(pairs, np.arange(len(one) + 1) * len(names))
+        sets.append(PhraseSet(length, starts[one], first, (pairs % len(names)).astype(np.int32)))
+    return Phrases(vocabulary, (numbers + 1).astype(np.int32), sets, names)
 
 
 def _indexed_words(numbers: np.ndarray, first: np.ndarray, shortest: int) -> np.ndarray:
@@ -71,11 +94,11 @@ def find_phrases(found: words.Words, phrases: Phrases) -> tuple[np.ndarray, list
     """Which words of a shard lie in a phrase, and (text, item) pairs that occur."""
     hit = np.zeros(len(found.hashes) + 1, np.int64)
     pairs: list[tuple[np.ndarray, np.ndarray]] = []
-    if not phrases.by_length or not len(found.hashes):
+    if not phrases.sets or not len(found.hashes):
         return hit[:-1] > 0, pairs
     at = np.minimum(np.searchsorted(phrases.vocabulary, found.hashes), len(phrases.vocabulary) - 1)
     numbers = np.where(phrases.vocabulary[at] == found.hashes, at + 1, 0)
-    places = _indexed_words(numbers, found.first, phrases.by_length[0][0].shape[1])
+    places = _indexed_words(numbers, found.first, phrases.sets[0].length)
     if not len(places):
         return hit[:-1] > 0, pairs
     text_of = np.searchsorted(found.first, np.arange(len(numbers)), side="right") - 1
@@ -87,8 +110,9 @@ def find_phrases(found: words.Words, phrases: Phrases) -> tuple[np.ndarray, list
     word_at = np.zeros(len(sequence), np.int64)
     word_at[slots] = places
     index = FmIndex(sequence, len(phrases.vocabulary) + 1)
-    for rows, items in phrases.by_length:
-        low, high = index.search(rows)
+    for own, at in ((own, at) for own in phrases.sets for at in range(0, len(own.starts), PHRASES_AT_ONCE)):
+        starts = own.starts[at : at + PHRASES_AT_ONCE]
+        low, high = index.search(phrases.numbers[starts[:, None] + np.arange(own.length)])
         seen = np.flatnonzero(high > low)
         if not len(seen):
             continue
@@ -96,10 +120,11 @@ def find_phrases(found: words.Words, phrases: Phrases) -> tuple[np.ndarray, list
         row = np.repeat(low[seen] - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum())
         start = word_at[index.locate(row)]
         np.add.at(hit, start, 1)
-        np.add.at(hit, start + rows.shape[1], -1)
-        texts_phrases = np.unique(np.stack((text_of[start], np.repeat(seen, count))), axis=1)
-        sizes = np.array([len(items[p]) for p in texts_phrases[1]])
-        pairs.append((np.repeat(texts_phrases[0], sizes), np.concatenate([items[p] for p in texts_phrases[1]])))
+        np.add.at(hit, start + own.length, -1)
+        text, phrase = np.unique(np.stack((text_of[start], np.repeat(seen + at, count))), axis=1)
+        n = own.first[phrase + 1] - own.first[phrase]
+        item = np.arange(n.sum()) + np.repeat(own.first[phrase] - np.cumsum(n) + n, n)
+        pairs.append((np.repeat(text, n), own.items[item]))
     return np.cumsum(hit)[:-1] > 0, pairs
 
 
