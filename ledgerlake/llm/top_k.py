@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.frames import pick
+from ledgerlake.llm.frames import pick, stored
+from ledgerlake.session import new_work_dir
 
 BLOCK = 8  # dimensions added at a time
 QUERIES_AT_ONCE = 2048  # queries sent to the tasks in one pass
@@ -115,19 +116,23 @@ def exact_top_k(
     fewer candidates. Rows without an id, and vectors that are null, empty or hold null,
     NaN or infinite components, take no part; vectors of different sizes never meet.
     Repeated candidates each take a rank; of queries with one id the largest vector counts.
-    Queries are sent out in blocks, each of which reads the candidates once.
+    Queries are sent out in blocks. Each block reads the candidates once and writes the best
+    that every task has found.
     """
     rows = pick(candidates, id=id_col, vector=vector_col)
     asked = pick(queries, id=id_col, vector=vector_col)
     fine = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     asked = asked.where(F.col("id").isNotNull() & (F.size("vector") > 0) & fine).groupBy("id").agg(F.max("vector").alias("vector"))
+    asked = stored(spark, asked, "queries")
     blocks = max(1, -(-asked.count() // QUERIES_AT_ONCE))
-    found = None
+    schema, path = "query_id long, id long, score long", new_work_dir(spark, "nearest")
     for n in range(blocks):
         block = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == n).toArrow().combine_chunks()
         parts = whole_vectors(*(block.column(i).combine_chunks() for i in (0, 1)), scale) if len(block) else {}
-        own = rows.mapInArrow(_search(spark.sparkContext.broadcast(parts), k, scale), "query_id long, id long, score long")
-        found = own if found is None else found.union(own)
+        shared = spark.sparkContext.broadcast(parts)
+        rows.mapInArrow(_search(shared, k, scale), schema).write.parquet(f"{path}/block={n}")
+        shared.unpersist()
+    found = spark.read.schema(schema).parquet(f"{path}/*")
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (
         found.withColumn("rank", F.row_number().over(best_first))
