@@ -6,7 +6,8 @@ and what else follows that word is an instance of it. Patterns are scored by the
 instances and instances by their patterns, in turns, on a graph that Spark aggregates over
 all documents. What follows a word that is almost always followed by an identifier is then
 taken for one too, even if it has none of the known forms, as long as it could be one of
-that kind: "jane(at)example.org" after "email:", "030/5550199" after "tel:".
+that kind: "jane(at)example.org" after "email:", "030/5550199" after "tel:". Where such an
+identifier stands elsewhere, the word before it is the next pattern.
 """
 
 from __future__ import annotations
@@ -189,12 +190,12 @@ def score_patterns(
 ) -> DataFrame:
     """Share of what follows each pattern that is an identifier, as far as the graph tells.
 
-    ``seeds`` has ``pattern, kind, instance``; ``instances`` has ``pattern, instance, n`` for
-    all that follows the patterns (an empty instance is no identifier). A seed counts fully, any
-    other instance as much as its best pattern; ``doubt`` is added to the total, so that
+    ``seeds`` has ``instance, sure``, how far each counts at least; ``instances`` has ``pattern,
+    instance, n`` for all that follows the patterns (an empty instance is no identifier). An
+    instance counts as much as its best pattern; ``doubt`` is added to the total, so that
     patterns seen a few times score low. Returns ``pattern, score``.
     """
-    sure = seeds.select("instance").distinct().withColumn("sure", F.lit(1.0))
+    sure = seeds.groupBy("instance").agg(F.max("sure").alias("sure"))
     graph = instances.join(sure, "instance", "left").withColumn("sure", F.coalesce("sure", F.lit(0.0)))
     graph = stored(spark, graph, "graph")
     belief = graph.withColumn("belief", F.col("sure"))
@@ -208,6 +209,44 @@ def score_patterns(
     return scores
 
 
+def _patterns(seeds: DataFrame, least_seeds: int) -> DataFrame:
+    """Patterns that ``least_seeds`` different identifiers follow, and the kind most of them are."""
+    found = seeds.groupBy("pattern").agg(F.count("instance").alias("n"), F.mode("kind", deterministic=True).alias("kind"))
+    return found.where(F.col("n") >= least_seeds).select("pattern", "kind")
+
+
+def bootstrapped_patterns(
+    spark: SparkSession, texts: DataFrame, found: DataFrame, least_seeds: int, least_score: float, rounds: int
+) -> DataFrame | None:
+    """``pattern, kind`` of the words that give identifiers away, or None if there are none.
+
+    The first patterns are what known forms follow. What the good ones among them give away is
+    looked up everywhere else: the words before it there are the next patterns. This goes on
+    until a round adds no pattern, for ``rounds`` rounds at most. Only known forms are certain;
+    what a pattern gives away counts as much as the pattern.
+    """
+    known = found.select(F.explode("seeds").alias("x")).select("x.pattern", "x.kind", "x.instance").distinct()
+    known = stored(spark, known, "seeds")
+    others = found.select(F.explode("others").alias("x")).select("x.pattern", "x.kind", "x.instance")
+    certain = known.select("instance", F.lit(1.0).alias("sure"))
+    seeds, sure, used, n_used = known, certain, None, 0
+    for _ in range(rounds):
+        patterns = stored(spark, _patterns(seeds, least_seeds), "patterns")
+        if patterns.isEmpty():
+            break
+        scores = score_patterns(spark, sure, _followers(texts, found, sized(patterns)))
+        good = stored(spark, patterns.join(scores.where(F.col("score") >= least_score), "pattern"), "used")
+        n = good.count()
+        if n <= n_used:
+            break
+        used, n_used = good.select("pattern", "kind"), n
+        given_away = others.join(sized(good, n), ["pattern", "kind"]).groupBy("kind", "instance").agg(F.max("score").alias("sure"))
+        given_away = stored(spark, given_away, "given-away")
+        sure = certain.union(given_away.select("instance", "sure"))
+        seeds = known.union(others.join(sized(given_away), ["kind", "instance"]).select("pattern", "kind", "instance")).distinct()
+    return used
+
+
 def find_personal_data(
     spark: SparkSession,
     docs: DataFrame,
@@ -215,6 +254,7 @@ def find_personal_data(
     text_col: str = "text",
     least_seeds: int = 5,
     least_score: float = 0.7,
+    rounds: int = 4,
 ) -> DataFrame:
     """Personal data in whole texts.
 
@@ -222,7 +262,8 @@ def find_personal_data(
     end`` (characters, end exclusive): first what has a known form (``email``, ``ip``,
     ``card``, ``phone``), by kind and place, then what was found by its surroundings
     (``like_phone`` and so on). A pattern is used if it scores ``least_score`` or more and
-    ``least_seeds`` different known identifiers follow it, however many documents there are.
+    ``least_seeds`` different identifiers follow it, however many documents there are; see
+    ``bootstrapped_patterns`` for ``rounds``.
     A null text is empty. Repeated rows are treated alike.
     """
     texts = pick(docs, id=id_col, text=text_col)
@@ -230,13 +271,8 @@ def find_personal_data(
     part = "array<struct<pattern:string,kind:string,instance:string,start:int,end:int>>"
     schema = f"id {texts.schema['id'].dataType.simpleString()}, key long, spans array<struct<kind:string,start:int,end:int>>"
     found = stored(spark, keyed.mapInArrow(_scan, f"{schema}, seeds {part}, others {part}"), "known")
-    seeds = found.select(F.explode("seeds").alias("seed")).select("seed.pattern", "seed.kind", "seed.instance").distinct()
-    seeds = stored(spark, seeds, "seeds")
-    patterns = seeds.groupBy("pattern").agg(F.count("instance").alias("n"), F.mode("kind", deterministic=True).alias("kind"))
-    patterns = stored(spark, patterns.where(F.col("n") >= least_seeds).select("pattern", "kind"), "patterns")
-    if not patterns.isEmpty():
-        scores = score_patterns(spark, seeds, _followers(texts, found, sized(patterns)))
-        used = stored(spark, patterns.join(scores.where(F.col("score") >= least_score), "pattern").select("pattern", "kind"), "used")
+    used = bootstrapped_patterns(spark, texts, found, least_seeds, least_score, rounds)
+    if used is not None:
         # Tokens that end at the same place are one, read with or without its beginning.
         more = (
             found.select("key", F.explode("others").alias("x"))
