@@ -20,7 +20,7 @@ from ledgerlake.llm import words
 from ledgerlake.llm.fm_index import FmIndex
 from ledgerlake.llm.frames import pick, stored
 
-SHARD_BYTES = 1 << 22
+SHARD_BYTES = 1 << 20
 # Benchmark text searched in one pass; more is searched in further passes.
 BLOCK_BYTES = 16 << 20
 PHRASES_AT_ONCE = 1 << 17

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes handled at once; bounds the memory of the intermediate arrays.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
