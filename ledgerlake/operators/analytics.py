@@ -301,7 +301,7 @@ def product_abc_classes(enriched: DataFrame) -> DataFrame:
 def price_outlier_audit(products_clean: DataFrame, enriched: DataFrame, factor: float = 10.0) -> DataFrame:
     """Products priced at ``factor`` times their category's median or more, with the sales
     they distort. Spellings of a category that differ in case or outer blanks count as one."""
-    group = F.lower(F.regexp_replace("category", r"^\s+|\s+\z", ""))
+    group = F.lower(F.regexp_replace("category", r"(?U)^\s+|\s+\z", ""))
     products = products_clean.select("product_id", "category", "unit_price", group.alias("_group"))
     medians = products.groupBy("_group").agg(F.median("unit_price").alias("median_price"))
     high = products.join(medians, products._group.eqNullSafe(medians._group)).where(
