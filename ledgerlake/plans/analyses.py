@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import analytics, gold, quality, silver
+from ledgerlake.operators.ranges import products_per_store, range_gaps
 from ledgerlake.operators.uploads import missing_upload_gaps as find_gaps
 from ledgerlake.plans.common import enriched_from_landing, landing
 from ledgerlake.session import new_work_dir
@@ -152,3 +153,10 @@ def weekly_traffic_forecast(spark: SparkSession, landing_dir: str, origin: date
     path = f"{new_work_dir(spark, 'traffic')}/daily"  # small; the till lines are read once
     analytics.lines_per_day(enriched_from_landing(spark, landing_dir)).write.parquet(path)
     return analytics.weekly_traffic_forecast(spark.read.parquet(path), origin)
+
+
+def store_range_gaps(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """For every store, the ten products that sell best in its region but not in the store."""
+    path = f"{new_work_dir(spark, 'ranges')}/sold"  # read several times; the till lines only once
+    products_per_store(enriched_from_landing(spark, landing_dir)).write.parquet(path)
+    return range_gaps(spark.read.parquet(path))

@@ -18,6 +18,8 @@ PLANS: dict[str, Plan] = {
     "date_range_report": history.date_range_report,
     "date_range_best_sellers": history.date_range_best_sellers,
     "missing_upload_gaps": analyses.missing_upload_gaps,
+    "store_range_gaps": analyses.store_range_gaps,
+    "feed_quarantine_repair": jobs.feed_quarantine_repair,
     "compact_enriched_table": compaction.compact_enriched_table,
     "silver_stores": sales.silver_stores,
     "silver_products": sales.silver_products,

@@ -12,10 +12,10 @@ whole-stage code generation with no Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.sources import sinks
+from ledgerlake.sources import sinks, storage
 from ledgerlake.sources.landing import table_path
 
 FIELDS = [
@@ -36,6 +36,14 @@ INTEGER = r"^[+-]?[0-9]+\z"
 DECIMAL_WITH_POINT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
+# Column, what its faulty values look like, and how they are written rightly.
+MENDABLE = [
+    ("store_id", r"^S([0-9]+)\z", "$1"),
+    ("transaction_datetime", r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4}) ([0-9]{2}:[0-9]{2})\z", "$3-$2-$1 $4:00"),
+    ("transaction_datetime", r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\.[0-9]+\z", "$1"),
+    ("discount_percent", r"^([+-]?[0-9]*),([0-9]*)\z", "$1.$2"),
+]
+
 
 def split_fields(line: Column) -> Column:
     """The fields of a line: split at commas with an even number of double quotes after them.
@@ -61,21 +69,30 @@ def _empty_to_null(c: Column) -> Column:
     return F.when(c == "", F.lit(None).cast("string")).otherwise(c)
 
 
+def _fields(line: Column) -> tuple[Column, dict[str, Column]]:
+    """How many fields a line has, and the first seven by name; empty ones are null."""
+    fields = split_fields(F.regexp_replace(line, r"\r\z", ""))
+    return F.size(fields), {
+        name: _empty_to_null(_unquote(F.try_element_at(fields, F.lit(i + 1)))) for i, name in enumerate(FIELDS)
+    }
+
+
 def classify(feed: DataFrame) -> DataFrame:
     """Every non-skipped feed line with its parsed fields and a null ``reason``
     when it parses, or the first failing reason when it does not."""
-    text = F.regexp_replace(F.col("line"), r"\r\z", "")
-    kept = feed.where((F.col("line_no") != 1) & (text != ""))
-    fields = split_fields(text)
-    raw = {name: _unquote(F.try_element_at(fields, F.lit(i + 1))) for i, name in enumerate(FIELDS)}
-    s = {name: _empty_to_null(c) for name, c in raw.items()}
+    kept = feed.where((F.col("line_no") != 1) & (F.regexp_replace("line", r"\r\z", "") != ""))
+    return kept.select("file_name", "line_no", "line", *_typed(*_fields(F.col("line"))))
+
+
+def _typed(num_fields: Column, s: dict[str, Column]) -> list[Column]:
+    """The first failing reason of a line, if any, and its fields as typed values."""
 
     def integer_ok(c: Column, required: bool) -> Column:
         ok = c.rlike(INTEGER) & c.try_cast("bigint").isNotNull()
         return ok if required else (c.isNull() | ok)
 
     checks = [
-        ("field_count", F.size(fields) == len(FIELDS)),
+        ("field_count", num_fields == len(FIELDS)),
         ("transaction_id", F.coalesce(integer_ok(s["transaction_id"], True), F.lit(False))),
         ("store_id", integer_ok(s["store_id"], False)),
         ("product_id", integer_ok(s["product_id"], False)),
@@ -97,10 +114,7 @@ def classify(feed: DataFrame) -> DataFrame:
     valid_ts = s["transaction_datetime"].rlike(DATETIME) & F.try_to_timestamp(
         s["transaction_datetime"], F.lit(DATETIME_FORMAT)
     ).isNotNull()
-    return kept.select(
-        "file_name",
-        "line_no",
-        "line",
+    return [
         reason.alias("reason"),
         s["transaction_id"].try_cast("bigint").alias("transaction_id"),
         s["store_id"].try_cast("bigint").alias("store_id"),
@@ -111,7 +125,7 @@ def classify(feed: DataFrame) -> DataFrame:
         s["quantity"].try_cast("bigint").alias("quantity"),
         s["discount_percent"].try_cast("double").alias("discount_percent"),
         s["payment_method"].alias("payment_method"),
-    )
+    ]
 
 
 def parsed_lines(classified: DataFrame) -> DataFrame:
@@ -141,3 +155,46 @@ def ingest_feed(feed: DataFrame, raw_dir: str, codec: str = sinks.DEFAULT_CODEC)
         "table_name string, num_rows bigint",
     )
 
+
+def mend(quarantined: DataFrame) -> DataFrame:
+    """Quarantined lines read again after mending what has only one meaning.
+
+    A store number loses a leading ``S``; a time as ``dd.MM.yyyy HH:mm`` is read as that
+    minute; fractions of a second are cut off; a decimal comma in the discount becomes a
+    point. ``repairs`` names the mended columns, and ``reason`` is null if the line is valid
+    now, else what is still wrong with it.
+    """
+    num_fields, s = _fields(F.col("line"))
+    mended = dict(s)
+    for name, faulty, right in MENDABLE:
+        mended[name] = F.regexp_replace(mended[name], faulty, right)
+    names = [F.when(mended[name] != s[name], F.lit(name)) for name in FIELDS if mended[name] is not s[name]]
+    return quarantined.select(
+        "file_name", "line_no", "line", *_typed(num_fields, mended), F.concat_ws(",", *names).alias("repairs")
+    )
+
+
+def _append_new(rows: DataFrame, path: str) -> None:
+    """Append those ``rows`` to the table at ``path`` whose line it does not have yet."""
+    spark, key = rows.sparkSession, ["file_name", "line_no"]
+    if storage.exists(spark, path):
+        there = spark.read.parquet(path).select(key).join(rows.select(key), key, "left_semi")
+        rows = rows.join(there, key, "left_anti").select(rows.columns)
+    rows.write.mode("append").option("compression", sinks.DEFAULT_CODEC).parquet(path)
+
+
+def repair_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Move quarantined lines that can be mended into the table of parsed lines.
+
+    They are also listed, with their ``repairs``, in ``pos_feed_repaired``, which is
+    returned. The others stay in quarantine. Each line leaves quarantine only when it is in
+    both tables, and neither takes a line twice, so a run that stopped part way or is
+    repeated does no harm.
+    """
+    quarantine, repaired = table_path(raw_dir, "pos_feed_quarantine"), table_path(raw_dir, "pos_feed_repaired")
+    lines = mend(spark.read.parquet(quarantine))
+    valid = lines.where("reason is null")
+    _append_new(valid.select(*PARSED_COLUMNS, "repairs"), repaired)
+    _append_new(valid.select(*PARSED_COLUMNS), table_path(raw_dir, "pos_feed_parsed"))
+    sinks.write_parquet(quarantined_lines(lines), quarantine, level=None)
+    return spark.read.parquet(repaired)

@@ -116,3 +116,37 @@ def test_carriage_returns_and_very_many_quotes(spark):
     found = {r.line_no: (r.reason, r.payment_method) for r in till_feed.classify(feed).collect()}
     assert found[2][0] == found[5][0] == "field_count"
     assert found[3] == (None, "Bar\r") and found[4] == (None, "Bar") and found[6] == (None, 'Bar, "x"')
+
+
+def test_mended_lines(spark, tmp_path):
+    """Made-up export lines: those with a clear meaning are mended once, the others stay."""
+    lines = [
+        ("f", 1, "header"),
+        ("f", 2, "9,S1,2,2024-01-01 10:00:00,3,0.10,Bar"),
+        ("f", 3, '10,S7,2,31.01.2024 10:05,3,"0,10",Bar\r'),
+        ("f", 4, "11,1,2,2024-01-01 10:00:00.250,3,,Bar"),
+        ("f", 5, "12,1,2,2024-01-01 10:00:00,3,0.10,Bar"),
+        ("f", 6, "13,s1,2,2024-01-01 10:00:00,3,0.10,Bar"),
+        ("f", 7, "14,S1,2,31.02.2024 10:00,3,0.10,Bar"),
+        ("f", 8, "15,S1,2,2024-01-01 10:00:00,drei,0.10,Bar"),
+        ("f", 9, "16,S1,2,2024-01-01 10:00:00,3"),
+        ("f", 10, '17,1,2,2024-01-01 10:00:00,3,",",Bar'),
+        ("f", 11, "9,S1,2,2024-01-01 10:00:00,3,0.10,Bar"),
+    ]
+    raw = str(tmp_path)
+    till_feed.ingest_feed(spark.createDataFrame(lines, "file_name string, line_no long, line string"), raw)
+    for _ in range(2):
+        mended = sorted(tuple(r)[1:] for r in till_feed.repair_quarantine(spark, raw).collect())
+        assert mended == [
+            (2, 9, 1, 2, dt.datetime(2024, 1, 1, 10), 3, 0.1, "Bar", "store_id"),
+            (3, 10, 7, 2, dt.datetime(2024, 1, 31, 10, 5), 3, 0.1, "Bar", "store_id,transaction_datetime,discount_percent"),
+            (4, 11, 1, 2, dt.datetime(2024, 1, 1, 10), 3, None, "Bar", "transaction_datetime"),
+            (11, 9, 1, 2, dt.datetime(2024, 1, 1, 10), 3, 0.1, "Bar", "store_id"),
+        ]
+        parsed = spark.read.parquet(f"{raw}/pos_feed_parsed.parquet").select("line_no").collect()
+        assert sorted(r.line_no for r in parsed) == [2, 3, 4, 5, 11]
+        left = spark.read.parquet(f"{raw}/pos_feed_quarantine.parquet").select("line_no", "line", "reason").collect()
+        assert sorted((r.line_no, r.reason) for r in left) == [
+            (6, "store_id"), (7, "transaction_datetime"), (8, "quantity"), (9, "field_count"), (10, "discount_percent"),
+        ]
+        assert all(lines[r.line_no - 1][2] == r.line for r in left)
