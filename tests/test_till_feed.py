@@ -150,3 +150,19 @@ def test_mended_lines(spark, tmp_path):
             (6, "store_id"), (7, "transaction_datetime"), (8, "quantity"), (9, "field_count"), (10, "discount_percent"),
         ]
         assert all(lines[r.line_no - 1][2] == r.line for r in left)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_every_quarantined_line_is_mended_or_stays(spark, folder, request, tmp_path):
+    raw = str(tmp_path)
+    till_feed.ingest_feed(read_landing(spark, request.getfixturevalue(folder), "pos_feed_lines"), raw)
+
+    def keys(df):
+        return [tuple(r) for r in df.select("file_name", "line_no").collect()]
+
+    before = keys(spark.read.parquet(f"{raw}/pos_feed_quarantine.parquet"))
+    parsed = keys(spark.read.parquet(f"{raw}/pos_feed_parsed.parquet"))
+    mended = keys(till_feed.repair_quarantine(spark, raw))
+    left = keys(spark.read.parquet(f"{raw}/pos_feed_quarantine.parquet"))
+    assert mended and sorted(mended + left) == sorted(before)
+    assert sorted(parsed + mended) == sorted(keys(spark.read.parquet(f"{raw}/pos_feed_parsed.parquet")))
