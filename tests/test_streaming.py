@@ -4,6 +4,7 @@ batch results, with nothing lost or counted twice."""
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake import schemas
 from ledgerlake.operators import gold, silver
 from ledgerlake.plans import reference_sql, refresh
 from ledgerlake.sources import till_feed
@@ -125,3 +126,31 @@ def test_corrections_replace_what_they_correct(spark, sf0001, masters, tmp_path,
     (tmp_path / "ck" / "commits" / f".{last}.crc").unlink(missing_ok=True)
     corrections.start_corrected_daily_sales(spark, landing, *masters, out, checkpoint).awaitTermination()
     assert_same_rows(corrections.corrected_daily_sales(spark, out).collect(), found)
+
+
+def test_corrections_reach_back_over_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corrections, "MERGE_EVERY", 2)
+    stores = spark.createDataFrame([(1, "North", "A")], "store_id bigint, region string, city string")
+    products = spark.createDataFrame(
+        [(1, "Tea", 1.0, 1.0)], "product_id bigint, category string, unit_price double, price_incl_vat double"
+    )
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    # Transaction 1 arrives in every file, each time with another day and quantity; 2 loses its store.
+    batches = [[(1, 1, day, day, day), (10 + day, 1, 1, 1, day)] for day in range(1, 7)]
+    batches[0].append((2, 1, 1, 5, 1))
+    batches[5].append((2, 9, 1, 5, 6))
+    for rows in batches:
+        lines = spark.createDataFrame(rows, "id bigint, store_id bigint, day int, quantity bigint, received int").selectExpr(
+            "id transaction_id", "store_id", "1L product_id", "make_timestamp_ntz(2025, 1, day, 9, 0, 0) transaction_datetime",
+            "quantity", "0D discount_percent", "'cash' payment_method",
+            "make_timestamp_ntz(2025, 2, received, 9, 0, 0) received_at",
+        )
+        lines.select(*schemas.column_names(schemas.TRANSACTIONS_DDL)).coalesce(1).write.mode("append").parquet(landing)
+    query = corrections.start_corrected_daily_sales(
+        spark, landing, stores, products, out, str(tmp_path / "ck"), max_files_per_trigger=1
+    )
+    query.awaitTermination()
+    assert len(list((tmp_path / "out" / "merged").glob("batch=*"))) == 2
+    assert not query.lastProgress["stateOperators"]  # no line goes through Python one by one
+    days = {r.date.day: (r.total_sales, r.num_transactions) for r in corrections.corrected_daily_sales(spark, out).collect()}
+    assert days == {1: (6.0, 6), 6: (6.0, 1)}
