@@ -125,7 +125,8 @@ def start_daily_sales(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_parquet(daily_from_state(batch).coalesce(1), out_path)
+        # Not coalesce: one task would add up every part of the state.
+        sinks.write_parquet(daily_from_state(batch).repartition(1), out_path)
 
     writer = state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
     return _trigger(writer, available_now, interval).start()

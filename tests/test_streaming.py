@@ -1,6 +1,9 @@
 """Streaming jobs: files landing in two waves with a restart in between give the
 batch results, with nothing lost or counted twice."""
 
+from contextlib import redirect_stdout
+from io import StringIO
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,3 +157,21 @@ def test_corrections_reach_back_over_many_batches(spark, tmp_path, monkeypatch):
     assert not query.lastProgress["stateOperators"]  # no line goes through Python one by one
     days = {r.date.day: (r.total_sales, r.num_transactions) for r in corrections.corrected_daily_sales(spark, out).collect()}
     assert days == {1: (6.0, 6), 6: (6.0, 1)}
+
+
+def test_daily_sales_are_added_up_by_many_tasks(spark, sf0001, masters, tmp_path, monkeypatch):
+    """Only the finished days come together in one."""
+    plans, write = [], jobs.sinks.write_parquet
+
+    def noted(df, *args):
+        with redirect_stdout(StringIO()) as plan:
+            df.explain()
+        plans.append(plan.getvalue())
+        return write(df, *args)
+
+    monkeypatch.setattr(jobs.sinks, "write_parquet", noted)
+    landing = str(tmp_path / "landing")
+    read_landing(spark, sf0001, "pos_transactions").limit(50).write.parquet(landing)
+    jobs.start_daily_sales(spark, landing, *masters, str(tmp_path / "daily"), str(tmp_path / "ck")).awaitTermination()
+    assert plans and not any("Coalesce" in plan for plan in plans)
+    assert len(list((tmp_path / "daily").glob("part-*"))) == 1
