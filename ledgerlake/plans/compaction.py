@@ -69,10 +69,14 @@ def compact_enriched(spark: SparkSession, zones: refresh.Zones, most_files: int
 
 def files_of(enriched: DataFrame) -> DataFrame:
     """Lines, dates and regions of every file of the enriched table, numbered by date."""
-    files = enriched.groupBy(F.input_file_name().alias("file")).agg(
-        F.count(F.lit(1)).alias("num_rows"),
-        F.min(F.expr(DATE)).alias("first_date"),
-        F.max(F.expr(DATE)).alias("last_date"),
+    # By region first: the smallest text of a group is found by sorting its rows, here few.
+    parts = enriched.groupBy(F.input_file_name().alias("file"), "region").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.expr(DATE)).alias("first"), F.max(F.expr(DATE)).alias("last")
+    )
+    files = parts.groupBy("file").agg(
+        F.sum("n").alias("num_rows"),
+        F.min("first").alias("first_date"),
+        F.max("last").alias("last_date"),
         F.min("region").alias("first_region"),
         F.max("region").alias("last_region"),
     )

@@ -1,6 +1,7 @@
 """Compacted files hold the same lines, in even parts that a month or region rarely meets."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,3 +44,18 @@ def test_deliveries_after_and_before_a_compaction(spark, sf0001, tmp_path):
     assert_same_rows(refresh.read_enriched(spark, zones).collect(), enriched_from_landing(spark, landing).collect())
     with pytest.raises(ValueError):  # it would be added twice
         incremental.add_new_lines(spark, landing, zones.root, night)
+
+
+def test_ranges_of_files_are_found_without_sorting_their_lines(spark, tmp_path, capsys):
+    path = str(tmp_path / "lines")
+    for rows in ([(1, "South"), (3, None), (2, "East")], [(5, None), (4, None)]):
+        lines = spark.createDataFrame(rows, "day int, region string")
+        lines = lines.selectExpr("make_timestamp_ntz(2025, 1, day, 9, 0, 0) transaction_datetime", "region")
+        lines.coalesce(1).write.mode("append").parquet(path)
+    files = compaction.files_of(spark.read.parquet(path))
+    day = lambda n: dt.date(2025, 1, n)
+    assert [tuple(f) for f in files.collect()] == [(1, 3, day(1), day(3), "East", "South"), (2, 2, day(4), day(5), None, None)]
+    files = compaction.files_of(spark.read.parquet(path))
+    capsys.readouterr()
+    files.explain()
+    assert re.findall(r"(\w+)Aggregate\(", capsys.readouterr().out)[-1] == "Hash"  # the one that reads the lines
